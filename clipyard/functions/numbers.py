@@ -55,7 +55,7 @@ def fixed2(x: Column) -> Column:
     exact_tie = (eighths == F.floor(eighths)) & (F.pmod(F.abs(eighths), F.lit(2.0)) == 1)
     return (F.when(x.isNull() | F.isnan(x), F.lit(None))
             .when(exact_tie, F.format_string("%.2f", x))
-            .otherwise(F.format_number(x, "0.00")))
+            .otherwise(F.call_function("format_number", x, F.lit("0.00"))))
 
 
 def js_number_text(x: Column) -> Column:

@@ -17,13 +17,17 @@ c = F.col
 
 
 def planned_jobs(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS,
-                 media: bool = True, videos: bool = True, images: bool = True) -> DataFrame:
-    """Distinct jobs with run ids, asset facts and every plan column."""
+                 media: bool = True, videos: bool = True, images: bool = True,
+                 jobs: DataFrame | None = None, facts: DataFrame | None = None) -> DataFrame:
+    """Distinct jobs with run ids, asset facts and every plan column.
+
+    ``jobs`` and ``facts`` default to the tables under ``root``; a stream
+    passes each micro-batch of jobs and a facts table written once.
+    """
     t = Tables(spark, root)
-    jobs = J.with_run_ids(J.distinct_jobs(t.jobs, settings), settings)
-    facts = J.asset_facts(t.media_files if media else None,
-                          video_probe_table(t.video_reports) if videos else None,
-                          image_probe_table(t.image_reports) if images else None)
+    jobs = J.with_run_ids(J.distinct_jobs(t.jobs if jobs is None else jobs, settings), settings)
+    if facts is None:
+        facts = build_facts(spark, root, media, videos, images)
     joined = J.attach_assets(jobs, facts)
     for col in ("video_exists", "image_exists"):
         if col not in joined.columns:
@@ -35,6 +39,15 @@ def planned_jobs(spark: SparkSession, root: str, settings: Settings = DEFAULT_SE
     return P.plan_jobs(joined, settings)
 
 
+def build_facts(spark: SparkSession, root: str, media: bool = True, videos: bool = True,
+                images: bool = True) -> DataFrame:
+    """Per media path: existence and latest video and image probes."""
+    t = Tables(spark, root)
+    return J.asset_facts(t.media_files if media else None,
+                         video_probe_table(t.video_reports) if videos else None,
+                         image_probe_table(t.image_reports) if images else None)
+
+
 def job_validation(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct job with its first reject reason, or none."""
     return planned_jobs(spark, root).select("job_id", "reject_reason", "accepted")
@@ -123,12 +136,22 @@ def missing_media(spark: SparkSession, root: str) -> DataFrame:
     return wanted.join(t.media_files.select("path"), "path", "left_anti").select("job_id", "role", "path")
 
 
-def batch_preflight_rows(planned: DataFrame) -> DataFrame:
+PREFLIGHT_COLUMNS = ("job_id", "accepted", "reject_reason", "run_id", "run_folder", "collision", "preflight_only",
+                     "needs_conversion", "auto_crop_applied", "crop_x", "crop_y", "crop_width", "crop_height",
+                     "trim_start_seconds", "trim_duration_seconds", "auto_trim_applied", "prepared_duration_seconds",
+                     "ratio", "warning_codes")
+
+
+def batch_preflight_rows(planned: DataFrame, with_collision: bool = True) -> DataFrame:
     """The batch preflight table from planned jobs (see :func:`batch_preflight`)."""
     acc = c("accepted")
     crop_on = acc & c("auto_crop_applied")
     keep = lambda col: F.when(acc, col)
-    return J.with_collisions(planned).select(
+    if with_collision:
+        planned = J.with_collisions(planned)
+    else:
+        planned = planned.withColumn("collision", F.lit(None).cast("boolean"))
+    return planned.select(
         "job_id", "accepted", "reject_reason", "run_id", "run_folder", "collision", "preflight_only",
         keep(c("needs_conversion")).alias("needs_conversion"),
         keep(c("auto_crop_applied")).alias("auto_crop_applied"),
@@ -223,3 +246,59 @@ def job_requests(spark: SparkSession, root: str, settings: Settings = DEFAULT_SE
         P.timeout_ms(c("timeout_opt"), settings).alias("timeout_ms"),
     ).withColumn("request", request_json(c("model"), c("image_uri"), c("video_uri"), c("ratio")))
 
+
+
+def warning_messages(codes, duration) -> "F.Column":
+    """Human-readable text of each warning code, in the same order."""
+    from clipyard.functions.numbers import fixed2
+    text = {
+        "duration_out_of_range": F.concat(F.lit("Prepared clip lasts "), fixed2(duration),
+                                          F.lit("s; keep it between 3 and 30 seconds.")),
+        "video_landscape": F.lit("Prepared video is landscape; a portrait or square clip frames a face better."),
+        "image_small": F.lit("Prepared portrait is smaller than 900x1100 pixels."),
+        "image_wide": F.lit("Prepared portrait is wider than 0.9 of its height."),
+    }
+    return F.transform(codes, lambda code: F.coalesce(*[F.when(code == k, v) for k, v in text.items()]))
+
+
+def preflight_record_build(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The nested preflight record of every accepted job: inputs, plans, probes and warnings.
+
+    Prepared media are predicted (no transcoding happens here): the image is
+    the crop box when cropping is on, the video keeps the source size and
+    lasts the planned window; ``prepared_is_measured`` says so.
+    """
+    planned = J.with_collisions(planned_jobs(spark, root, settings)).where(c("accepted"))
+    prepared_image = F.concat(c("run_folder"), F.lit("/prepared-image.jpg"))
+    prepared_video = F.concat(c("run_folder"), F.lit("/prepared-video.mp4"))
+    normalized = F.when(c("needs_conversion"), F.concat(c("run_folder"), F.lit("/normalized-image.png"))).otherwise(c("image"))
+    record = F.struct(
+        c("submitted_at").alias("createdAt"),
+        c("video").alias("sourceVideo"), c("image").alias("sourceImage"),
+        prepared_image.alias("preparedImage"), prepared_video.alias("preparedVideo"),
+        c("preflight_only").alias("preflightOnly"), F.lit(settings.model).alias("model"),
+        c("choice.ratio").alias("ratio"),
+        F.struct(c("auto_crop_applied").alias("autoCropApplied"), c("trim.auto_trim_applied").alias("autoTrimApplied"),
+                 normalized.alias("normalizedImageInput"), c("trim.trim_start_seconds").alias("trimStartSeconds"),
+                 c("trim.trim_duration_seconds").alias("trimDurationSeconds")).alias("preparation"),
+        F.struct(
+            F.struct(c("image").alias("path"), c("ip.width").alias("width"), c("ip.height").alias("height"),
+                     c("ip.format").alias("format"), c("ip.size_bytes").alias("sizeBytes")).alias("source"),
+            F.struct(prepared_image.alias("path"), c("prepared_image_width").alias("width"),
+                     c("prepared_image_height").alias("height"), F.lit("jpeg").alias("format"),
+                     F.lit(None).cast("bigint").alias("sizeBytes")).alias("prepared")).alias("image"),
+        F.struct(
+            F.struct(c("video").alias("path"), c("vp.width").alias("width"), c("vp.height").alias("height"),
+                     c("vp.codec").alias("codec"), c("vp.duration").alias("duration"),
+                     c("vp.size_bytes").alias("sizeBytes"), c("vp.frame_rate").alias("frameRate")).alias("source"),
+            F.struct(prepared_video.alias("path"), c("prepared_video_width").alias("width"),
+                     c("prepared_video_height").alias("height"), F.lit("h264").alias("codec"),
+                     c("trim.prepared_duration_seconds").alias("duration"), F.lit(None).cast("bigint").alias("sizeBytes"),
+                     c("vp.frame_rate").alias("frameRate")).alias("prepared")).alias("video"),
+        warning_messages(c("warning_codes"), c("trim.prepared_duration_seconds")).alias("warnings"),
+    )
+    return planned.select(
+        "job_id", "run_id", "run_folder", "collision", F.to_date("submitted_at").alias("run_date"),
+        record.alias("record"), c("warning_codes"), F.lit(False).alias("prepared_is_measured"),
+    ).withColumn("record_json", F.to_json(c("record"), {"ignoreNullFields": "false",
+                                                        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}))
