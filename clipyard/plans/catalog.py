@@ -350,3 +350,44 @@ def run_record_write(spark: SparkSession, root: str) -> DataFrame:
     return run_record_write_rows(spark, root)
 
 
+
+
+# Reference SQL (DuckDB) for run_folder_scan over the run_files view.
+RUN_FOLDER_SCAN_SQL = """
+SELECT regexp_extract(path, '^/lake/runs/([^/]+)/(.+)$', 1) AS run_id,
+       regexp_extract(path, '^/lake/runs/([^/]+)/(.+)$', 2) AS name, length, modification_time
+FROM run_files WHERE regexp_matches(path, '^/lake/runs/[^/]+/.+$')
+"""
+
+# Reference SQL (DuckDB) for artifact_index over the run_files view.
+ARTIFACT_INDEX_SQL = """
+WITH s AS (
+  SELECT regexp_extract(path, '^/lake/runs/([^/]+)/(.+)$', 1) AS run_id,
+         regexp_extract(path, '^/lake/runs/([^/]+)/(.+)$', 2) AS name
+  FROM run_files WHERE regexp_matches(path, '^/lake/runs/[^/]+/.+$'))
+SELECT run_id,
+       max(CASE WHEN name = 'prepared-image.jpg' THEN '/runs/' || run_id || '/' || name END) AS prepared_image,
+       max(CASE WHEN name = 'normalized-image.png' THEN '/runs/' || run_id || '/' || name END) AS normalized_image,
+       max(CASE WHEN name = 'prepared-video.mp4' THEN '/runs/' || run_id || '/' || name END) AS prepared_video,
+       max(CASE WHEN name = 'generation-output.mp4' THEN '/runs/' || run_id || '/' || name END) AS output_video,
+       max(CASE WHEN name = 'review.md' THEN '/runs/' || run_id || '/' || name END) AS review
+FROM s GROUP BY run_id
+"""
+
+# Reference SQL (DuckDB) for run_storage_usage over the run_files view.
+RUN_STORAGE_USAGE_SQL = """
+WITH f AS (
+  SELECT CAST(timezone('UTC', modification_time) AS DATE) AS day, length,
+         regexp_matches(path, '^/lake/runs/[^/]+/[^/]+$') AS direct,
+         regexp_matches(path, '^/lake/runs/[^/]+/[^/]+/.+$') AS nested,
+         regexp_extract(path, '([^/]*)$', 1) AS name
+  FROM run_files)
+SELECT day,
+       CASE WHEN direct AND name IN ('preflight.json', 'generation-task.json', 'request.failed.json', 'task.failed.json')
+              THEN 'record'
+            WHEN direct AND name IN ('prepared-image.jpg', 'normalized-image.png', 'prepared-video.mp4',
+                                     'generation-output.mp4', 'review.md') THEN 'artifact'
+            WHEN nested THEN 'scratch' ELSE 'other' END AS category,
+       count(*) AS files, sum(length) AS bytes
+FROM f GROUP BY ALL
+"""

@@ -85,3 +85,39 @@ def header_probe_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return joined.where(differs).select("path", c("width").alias("header_width"), c("height").alias("header_height"),
                                         "probe_width", "probe_height", header_duration.alias("header_duration"),
                                         F.when(is_video, c("probe_duration")).alias("probe_duration"))
+
+
+# Reference SQL (DuckDB) for media_file_scan over the media_files view.
+MEDIA_FILE_SCAN_SQL = """
+WITH f AS (
+  SELECT path, length, modification_time,
+         lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(?s)^.+\\.([^.]*)$', 1)) AS extension
+  FROM media_files)
+SELECT path, extension,
+       CASE extension
+         WHEN 'jpg' THEN 'image/jpeg' WHEN 'jpeg' THEN 'image/jpeg' WHEN 'png' THEN 'image/png'
+         WHEN 'mp4' THEN 'video/mp4' WHEN 'html' THEN 'text/html; charset=utf-8'
+         WHEN 'css' THEN 'text/css; charset=utf-8' WHEN 'js' THEN 'application/javascript; charset=utf-8'
+         WHEN 'json' THEN 'application/json; charset=utf-8' WHEN 'md' THEN 'text/markdown; charset=utf-8'
+         ELSE 'application/octet-stream' END AS content_type,
+       length, modification_time
+FROM f
+"""
+
+# Reference SQL (DuckDB) for unprobed_media over media_files, video_reports and image_reports.
+UNPROBED_MEDIA_SQL = """
+WITH f AS (
+  SELECT path, lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '(?s)^.+\\.([^.]*)$', 1)) AS ext
+  FROM media_files),
+k AS (
+  SELECT path, CASE WHEN ext IN ('mp4', 'mov') THEN 'video'
+                    WHEN ext IN ('jpg', 'jpeg', 'png', 'heic', 'heif', 'webp') THEN 'image' END AS kind
+  FROM f),
+r AS (SELECT DISTINCT 'video' AS kind, path FROM video_reports
+      UNION SELECT DISTINCT 'image' AS kind, path FROM image_reports)
+SELECT kind, path, 'not_probed' AS problem FROM k
+WHERE kind IS NOT NULL AND NOT EXISTS (SELECT 1 FROM r WHERE r.kind = k.kind AND r.path = k.path)
+UNION ALL
+SELECT kind, path, 'file_missing' AS problem FROM r
+WHERE NOT EXISTS (SELECT 1 FROM media_files m WHERE m.path = r.path)
+"""
