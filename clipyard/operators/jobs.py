@@ -18,7 +18,8 @@ def distinct_jobs(jobs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
     Rows equal in ``job_id`` are copies, so any one of them stands for the job.
     """
     base = settings.lake_root
-    return (jobs.dropDuplicates(["job_id"])
+    # Copies are whole-row equal, so a hash aggregate on every column removes them.
+    return (jobs.distinct()
             .withColumn("video", resolve_path(F.col("video_path"), base))
             .withColumn("image", resolve_path(F.col("image_path"), base))
             .withColumn("start_opt", parse_option_number(F.col("start")))
@@ -76,48 +77,32 @@ def with_collisions(jobs_with_ids: DataFrame) -> DataFrame:
             .withColumn("collision", F.coalesce(F.col("collision"), F.lit(False))))
 
 
-def asset_facts(media_files: DataFrame | None = None, video_probes: DataFrame | None = None,
-                image_probes: DataFrame | None = None) -> DataFrame:
-    """One row per media path: whether the file exists and its latest probes.
+def role_facts(media_files: DataFrame | None = None, probes: DataFrame | None = None, probe_col: str = "vp") -> DataFrame:
+    """One row per media path: whether the file exists and its latest probe (as struct ``probe_col``).
 
-    The inputs are unioned and grouped once by path; both job-side joins
-    (video and image) reuse this single exchange.
+    File paths and probe rows are unioned and grouped once by path, so each
+    job-side join meets one row per path.
     """
     parts = []
     if media_files is not None:
         parts.append(media_files.select("path", F.lit(True).alias("exists")))
-    if video_probes is not None:
-        parts.append(video_probes.select("path", F.struct(*[c for c in video_probes.columns if c != "path"]).alias("vp")))
-    if image_probes is not None:
-        parts.append(image_probes.select("path", F.struct(*[c for c in image_probes.columns if c != "path"]).alias("ip")))
+    if probes is not None:
+        parts.append(probes.select("path", F.struct(*[c for c in probes.columns if c != "path"]).alias(probe_col)))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p, allowMissingColumns=True)
-    aggs = [F.max(c).alias(c) for c in ("exists", "vp", "ip") if c in union.columns]
-    return union.groupBy("path").agg(*aggs)
+    aggs = [F.max(c).alias(c) for c in ("exists", probe_col) if c in union.columns]
+    return union.groupBy("path").agg(*aggs).where(F.col("path") != "")
 
 
-def attach_assets(jobs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Join each job to the facts of its video path and of its image path.
+def attach_role(jobs: DataFrame, facts: DataFrame, role: str) -> DataFrame:
+    """Left-join jobs to the facts of their ``role`` path (``video`` or ``image``).
 
-    Equi-joins on the resolved paths; NULL and '' paths match nothing. A
+    An equi-join on the resolved path; NULL and '' paths match nothing. A
     popular reference video makes the video-side join skewed, which AQE's
     skew-join handling splits into several tasks.
     """
-    cols = facts.columns
-    out = jobs
-    if "exists" in cols or "vp" in cols:
-        vcols = [F.col("path").alias("video")]
-        if "exists" in cols:
-            vcols.append(F.col("exists").alias("video_exists"))
-        if "vp" in cols:
-            vcols.append(F.col("vp").alias("vp"))
-        out = out.join(facts.where(F.col("path") != "").select(*vcols), "video", "left")
-    if "exists" in cols or "ip" in cols:
-        icols = [F.col("path").alias("image")]
-        if "exists" in cols:
-            icols.append(F.col("exists").alias("image_exists"))
-        if "ip" in cols:
-            icols.append(F.col("ip").alias("ip"))
-        out = out.join(facts.where(F.col("path") != "").select(*icols), "image", "left")
-    return out
+    renamed = facts.withColumnRenamed("path", role)
+    if "exists" in facts.columns:
+        renamed = renamed.withColumnRenamed("exists", f"{role}_exists")
+    return jobs.join(renamed, role, "left")

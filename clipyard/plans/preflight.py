@@ -18,17 +18,26 @@ c = F.col
 
 def planned_jobs(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS,
                  media: bool = True, videos: bool = True, images: bool = True,
-                 jobs: DataFrame | None = None, facts: DataFrame | None = None) -> DataFrame:
-    """Distinct jobs with run ids, asset facts and every plan column.
+                 jobs: DataFrame | None = None, facts: tuple | None = None,
+                 collisions: bool = True) -> DataFrame:
+    """Distinct jobs with run ids, collision flags, asset facts and every plan column.
 
     ``jobs`` and ``facts`` default to the tables under ``root``; a stream
-    passes each micro-batch of jobs and a facts table written once.
+    passes each micro-batch of jobs and facts tables written once.
+    Collisions are counted on the light job rows, before the media joins.
     """
     t = Tables(spark, root)
     jobs = J.with_run_ids(J.distinct_jobs(t.jobs if jobs is None else jobs, settings), settings)
+    if collisions:
+        jobs = J.with_collisions(jobs)
     if facts is None:
         facts = build_facts(spark, root, media, videos, images)
-    joined = J.attach_assets(jobs, facts)
+    video_facts, image_facts = facts
+    joined = jobs
+    if video_facts is not None:
+        joined = J.attach_role(joined, video_facts, "video")
+    if image_facts is not None:
+        joined = J.attach_role(joined, image_facts, "image")
     for col in ("video_exists", "image_exists"):
         if col not in joined.columns:
             joined = joined.withColumn(col, F.lit(None).cast("boolean"))
@@ -40,12 +49,15 @@ def planned_jobs(spark: SparkSession, root: str, settings: Settings = DEFAULT_SE
 
 
 def build_facts(spark: SparkSession, root: str, media: bool = True, videos: bool = True,
-                images: bool = True) -> DataFrame:
-    """Per media path: existence and latest video and image probes."""
+                images: bool = True) -> tuple:
+    """(video facts, image facts): per media path, existence and latest probe of that kind."""
     t = Tables(spark, root)
-    return J.asset_facts(t.media_files if media else None,
-                         video_probe_table(t.video_reports) if videos else None,
-                         image_probe_table(t.image_reports) if images else None)
+    files = t.media_files if media else None
+    video = J.role_facts(files, video_probe_table(t.video_reports) if videos else None, "vp") \
+        if (media or videos) else None
+    image = J.role_facts(files, image_probe_table(t.image_reports) if images else None, "ip") \
+        if (media or images) else None
+    return video, image
 
 
 def job_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -147,9 +159,7 @@ def batch_preflight_rows(planned: DataFrame, with_collision: bool = True) -> Dat
     acc = c("accepted")
     crop_on = acc & c("auto_crop_applied")
     keep = lambda col: F.when(acc, col)
-    if with_collision:
-        planned = J.with_collisions(planned)
-    else:
+    if not with_collision:
         planned = planned.withColumn("collision", F.lit(None).cast("boolean"))
     return planned.select(
         "job_id", "accepted", "reject_reason", "run_id", "run_folder", "collision", "preflight_only",
@@ -268,7 +278,7 @@ def preflight_record_build(spark: SparkSession, root: str, settings: Settings =
     the crop box when cropping is on, the video keeps the source size and
     lasts the planned window; ``prepared_is_measured`` says so.
     """
-    planned = J.with_collisions(planned_jobs(spark, root, settings)).where(c("accepted"))
+    planned = planned_jobs(spark, root, settings).where(c("accepted"))
     prepared_image = F.concat(c("run_folder"), F.lit("/prepared-image.jpg"))
     prepared_video = F.concat(c("run_folder"), F.lit("/prepared-video.mp4"))
     normalized = F.when(c("needs_conversion"), F.concat(c("run_folder"), F.lit("/normalized-image.png"))).otherwise(c("image"))

@@ -32,15 +32,17 @@ PLAN_SCHEMA = ("job_id bigint, accepted boolean, reject_reason string, run_id st
 def run_preflight_stream(spark: SparkSession, tables: str, state: str, jobs_folder: str | None = None,
                          files_per_trigger: int = 1) -> None:
     """Consume the jobs stream available now; resumable from ``state``."""
-    facts_path = f"{state}/facts"
     log = BatchLog(spark, state)
-    if not log.committed() and not _exists(spark, facts_path + "/_SUCCESS"):
-        PF.build_facts(spark, tables).write.mode("overwrite").parquet(facts_path)
-    facts = spark.read.parquet(facts_path)
+    facts = []
+    for role, table in zip(("video", "image"), PF.build_facts(spark, tables)):
+        path = f"{state}/facts/{role}"
+        if not _exists(spark, path + "/_SUCCESS"):
+            table.write.mode("overwrite").parquet(path)
+        facts.append(spark.read.parquet(path))
     stream = table_stream(spark, jobs_folder or tables, "jobs", files_per_trigger).dropDuplicates(["job_id"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        planned = PF.planned_jobs(spark, tables, jobs=batch, facts=facts)
+        planned = PF.planned_jobs(spark, tables, jobs=batch, facts=tuple(facts), collisions=False)
         write_batch(PF.batch_preflight_rows(planned, with_collision=False).drop("collision"), f"{state}/plans", batch_id)
         folders = planned.groupBy("run_folder").agg(F.count("*").alias("jobs"))
         write_batch(folders, f"{state}/folders", batch_id)
