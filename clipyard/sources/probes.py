@@ -100,13 +100,25 @@ def parse_image_reports(df: DataFrame, report: str = "report") -> DataFrame:
     return df.withColumn("ok", F.col("width").isNotNull() & F.col("height").isNotNull())
 
 
+def _latest_parsed(parsed: DataFrame, fields: tuple, extra: tuple = ()) -> DataFrame:
+    """Per path, the parsed fields of the latest report (greatest probed_at, ties to the larger text).
+
+    Reports are parsed before the arg-max: filters on parsed fields (such
+    as ``ok``) then stop at the aggregate instead of being pushed under the
+    parse, where they would repeat it. Paths rarely hold more than one or two
+    reports, so parsing them all costs little.
+    """
+    order = ["probed_at", "report", *extra]
+    best = F.max(F.struct(*order, F.struct(*fields).alias("f")))
+    return parsed.groupBy("path").agg(best.alias("r")).select(
+        "path", F.col("r.probed_at").alias("probed_at"), *[F.col(f"r.f.{x}").alias(x) for x in fields])
+
+
 def video_probe_table(video_reports: DataFrame) -> DataFrame:
     """Latest video report of each path as typed metadata (video_probe_parse)."""
-    latest = parse_video_reports(latest_reports(video_reports))
-    return latest.select("path", "probed_at", *VIDEO_FIELDS)
+    return _latest_parsed(parse_video_reports(video_reports), VIDEO_FIELDS)
 
 
 def image_probe_table(image_reports: DataFrame) -> DataFrame:
     """Latest image report of each path as typed metadata (image_probe_parse)."""
-    latest = parse_image_reports(latest_reports(image_reports, extra=("size_bytes",)))
-    return latest.select("path", "probed_at", *IMAGE_FIELDS)
+    return _latest_parsed(parse_image_reports(image_reports), IMAGE_FIELDS, extra=("size_bytes",))

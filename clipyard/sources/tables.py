@@ -45,8 +45,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table from ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one input table from ``root`` with its declared schema, spread over the cores."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    # Jobs are de-duplicated by a shuffle straight away, which spreads them anyway.
+    return df if name == "jobs" else spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A small Parquet file is one row group and so one task; the per-row JSON
+    and text parsing that follows would then run on a single core. Large
+    inputs already split into many tasks and are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def check_schema(df: DataFrame, name: str) -> DataFrame:
