@@ -1,4 +1,4 @@
-"""Connected components of records linked by shared attribute values."""
+"""Connected components of linked records."""
 
 from __future__ import annotations
 
@@ -8,33 +8,48 @@ from pyspark.sql import functions as F
 c = F.col
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Label each node with the smallest node id of its component.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every linked node with the smallest node of its component.
 
-    ``nodes`` has a ``node`` column; ``edges`` links nodes to shared values
-    (``node``, ``key``): two nodes are connected when they share a key,
-    directly or through other nodes. Labels propagate node -> key -> node by
-    ``min`` aggregations, which Spark combines map-side, so a key shared by a
-    large share of all nodes costs one partial minimum per partition. Each
-    round's labels are checkpointed to the session's checkpoint folder, which
-    keeps the lineage short and lets a lost executor resume from the last
-    round. Returns ``node, label``.
+    ``links`` has two columns of one orderable type; each row joins two nodes.
+    Returns ``node, label`` for all nodes that a link to another node names. A
+    node without such a link is its own component and is left out; NULL nodes
+    and links of a node to itself are ignored.
+
+    Works by alternating star contractions: every node hands its larger
+    neighbours, then its smaller ones, to the smallest node it sees. The number
+    of steps grows with the logarithm of a component's diameter, so long chains
+    need few. Neighbourhoods are only ever reduced by ``min``, which combines
+    before the shuffle, and joined back one row per node, which adaptive
+    execution splits when one node holds a large share of the links. Every step
+    is checkpointed to the shared checkpoint folder.
     """
-    labels = nodes.select("node", c("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
-        key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        step = (labels.join(offered, "node", "left")
-                .select("node", F.least(c("label"), F.coalesce(c("offer"), c("label"))).alias("label"),
-                        (c("offer") < c("label")).alias("changed"))
-                .checkpoint())
-        labels = step.select("node", "label")
-        if step.where(c("changed")).limit(1).count() == 0:
-            break
-    return labels
-
-
-def component_sizes(labels: DataFrame) -> DataFrame:
-    """Add ``size`` (nodes per label) with a partial aggregation joined back on the label."""
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label")
+    left, right = links.columns
+    links = links.select(c(left).alias("a"), c(right).alias("b")).where(c("a") != c("b"))
+    stars = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label")).distinct().checkpoint()
+    state = _state(stars)
+    while True:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        state, before = _state(stars), state
+        if state == before:
+            return stars
+
+
+def _state(stars: DataFrame) -> tuple:
+    """Number and hash sum of the rows: equal before and after a step that changed nothing."""
+    code = F.xxhash64("node", "label").cast("decimal(38,0)")
+    return tuple(stars.agg(F.count("*"), F.sum(code)).first())
+
+
+def _large_star(stars: DataFrame) -> DataFrame:
+    both = stars.union(stars.select(c("label").alias("node"), c("node").alias("label")))
+    least = both.groupBy("node").agg(F.min("label").alias("least"))
+    least = least.select("node", F.least("node", "least").alias("least"))
+    return (both.join(least, "node").where(c("label") > c("node"))
+            .select(c("label").alias("node"), c("least").alias("label")).distinct())
+
+
+def _small_star(stars: DataFrame) -> DataFrame:
+    least = stars.groupBy("node").agg(F.min("label").alias("least"))
+    moved = stars.join(least, "node").where(c("label") != c("least"))
+    return moved.select(c("label").alias("node"), c("least").alias("label")).union(least).distinct()

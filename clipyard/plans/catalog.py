@@ -12,7 +12,7 @@ from clipyard.operators import jobs as J
 from clipyard.operators import outcomes as O
 from clipyard.operators import planning as P
 from clipyard.operators.catalog import value_text
-from clipyard.operators.graph import component_sizes, connected_components
+from clipyard.operators.graph import connected_components
 from clipyard.operators.ranking import with_global_position
 from clipyard.operators.requests import request_json, upload_uris
 from clipyard.settings import DEFAULT_SETTINGS, Settings
@@ -228,13 +228,17 @@ def experiment_groups(spark: SparkSession, root: str) -> DataFrame:
     pre = preflight_objects(spark, root)
     v = c("v")
     keyed = pre.select(c("run_id").alias("node"), vstr(v, "$.sourceVideo").alias("sv"), vstr(v, "$.sourceImage").alias("si"))
-    edges = (keyed.select("node", F.explode(F.array_compact(F.array(
+    keys = (keyed.select("node", F.explode(F.array_compact(F.array(
         F.when(c("sv").isNotNull(), F.concat(F.lit("video:"), c("sv"))),
         F.when(c("si").isNotNull(), F.concat(F.lit("image:"), c("si")))))).alias("key"))
         .checkpoint())
-    labels = connected_components(keyed.select("node"), edges)
-    return component_sizes(labels).select(c("node").alias("run_id"), c("label").alias("group_id"),
-                                          c("size").alias("group_size"))
+    # One link per run and source: to the first run of that source, not to every other run.
+    first = keys.groupBy("key").agg(F.min("node").alias("first"))
+    labels = connected_components(keys.join(first, "key").select("node", "first"))
+    grouped = (keyed.select("node").distinct().join(labels, "node", "left")
+               .select(c("node").alias("run_id"), F.coalesce("label", "node").alias("group_id")))
+    sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return grouped.join(sizes, "group_id").select("run_id", "group_id", "group_size")
 
 
 def attempt_changes(spark: SparkSession, root: str) -> DataFrame:
