@@ -43,19 +43,19 @@ def _rules() -> list[Rule]:
             Rule("exclamations", c("n_exclamations") / words, 0.05, 0.3)]
 
 
-def rule_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
+def rule_statistics(docs: DataFrame) -> DataFrame:
     """Count what the rules look at, over each whole text; a NULL text has no words.
 
-    Returns ``document``, a struct of all columns of ``docs``, the counts in
-    ``STATISTICS``, ``base_failed`` (under 50 words, or over half of them in
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns the
+    id, the counts in ``STATISTICS``, ``base_failed`` (under 50 words, or over half of them in
     repeated three-word windows) and ``votes``, one per rule.
     """
-    texts = docs.select(F.struct(*[c(f"`{x}`") for x in docs.columns]).alias("document"), F.coalesce(c(text), F.lit("")).alias("text"))
-    words = texts.select("document", "text", F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"), F.lit(1)).alias("words"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    words = texts.select("doc_id", "text", F.regexp_extract_all("text", F.lit(r"([^\x20\x09-\x0D]+)"), F.lit(1)).alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.translate(x, SPACES, "") != "")
     window = lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))
     counted = words.select(
-        "document", F.size("words").alias("n_words"),
+        "doc_id", F.size("words").alias("n_words"),
         F.char_length(F.translate("text", SPACES, "")).alias("word_chars"),
         (F.char_length("text") - F.char_length(F.translate("text", "#*$%&|<>", ""))).alias("n_symbols"),
         (F.char_length("text") - F.char_length(F.replace("text", F.lit("!"), F.lit("")))).alias("n_exclamations"),
@@ -69,11 +69,11 @@ def rule_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     # A window covers three words, fewer if the next repeated one starts before its end.
     covered = F.zip_with("starts", F.slice("starts", F.lit(2), F.size("starts")), lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
     sums = starts.select(
-        "document", *[c(x).cast("bigint") for x in ("n_words", "word_chars", "n_symbols", "n_exclamations")],
+        "doc_id", *[c(x).cast("bigint") for x in ("n_words", "word_chars", "n_symbols", "n_exclamations")],
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("bigint").alias("n_repeat_words"))
-    return sums.select("document", *STATISTICS,
+    return sums.select("doc_id", *STATISTICS,
                        ((c("n_words") < 50) | (100 * c("n_repeat_words") > 50 * c("n_words"))).alias("base_failed"),
                        F.array(*[x.vote() for x in _rules()]).alias("votes"))
 
@@ -113,15 +113,19 @@ def estimate_accuracies(statistics: DataFrame, rounds: int = 50) -> RuleModel:
     return RuleModel(log(share / (1 - share)), [log(a / (1 - a)) for a in right])
 
 
-def kept(model: RuleModel) -> Column:
-    """Whether a document passes: the base checks hold and it is more likely good than not."""
-    return ~c("base_failed") & (model.posterior() >= 0.5)
+def judge(docs: DataFrame) -> DataFrame:
+    """Statistics, ``posterior`` quality and verdict ``kept`` of every row of ``docs`` (``doc_id``, ``text``).
+
+    A document is kept if the base checks hold and it is more likely good than
+    not. The statistics are checkpointed: the texts are read once, and filters
+    on the verdict cannot repeat the work on them.
+    """
+    statistics = rule_statistics(docs).checkpoint()
+    posterior = estimate_accuracies(statistics).posterior()
+    return statistics.select("doc_id", *STATISTICS, "base_failed", (~c("base_failed") & (posterior >= 0.5)).alias("kept"),
+                             posterior.alias("posterior"), "votes")
 
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Statistics, posterior quality and verdict of every document."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    statistics = rule_statistics(docs).select(c("document.doc_id"), *STATISTICS, "base_failed", "votes").checkpoint()
-    model = estimate_accuracies(statistics)
-    return statistics.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                             kept(model).alias("kept"), model.posterior().alias("posterior"), "votes")
+    """Rule statistics and verdict of every document."""
+    return judge(spark.read.parquet(f"{root}/documents.parquet"))

@@ -23,8 +23,8 @@ def classify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the weighted quality rules pass."""
-    judged = quality_rules.rule_statistics(docs)
-    return judged.where(quality_rules.kept(quality_rules.estimate_accuracies(judged))).select("document.*")
+    rejected = quality_rules.judge(docs).where(~F.col("kept")).select("doc_id")
+    return docs.join(rejected, "doc_id", "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
