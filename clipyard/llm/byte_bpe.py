@@ -17,6 +17,7 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import islice
 
 import numpy as np
@@ -216,20 +217,30 @@ def decode_ids(ids: Column | str, rank_file: str) -> Column:
     return decode(ids)
 
 
-def ids_sha256(ids: Column | str) -> Column:
-    """SHA-256 of ids written as little-endian unsigned 32-bit integers."""
+def round_trip(text: Column | str, rank_file: str) -> Column:
+    """Encode a text and decode its ids again, in one pass that keeps only counts and digests.
 
-    @F.arrow_udf("string")
-    def digest(arrays: pa.Array) -> pa.Array:
-        from hashlib import sha256
-        return pa.array([sha256(x.values.to_numpy().astype("<u4").tobytes()).hexdigest() for x in arrays], pa.string())
+    ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers,
+    ``decoded_sha256`` the decoded text in UTF-8.
+    """
+
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def digest(texts: pa.Array) -> pa.Array:
+        bpe, rows = transducer(rank_file), []
+        for text in texts.to_pylist():
+            ids, decoded = bpe.encode(text or ""), sha256()
+            for part in bpe.decode(ids.tolist()):
+                decoded.update(part.encode())
+            rows.append((len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), decoded.hexdigest()))
+        counts, own, back = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(own, pa.string()), pa.array(back, pa.string())],
+                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return digest(ids)
+    return digest(text)
 
 
 def encoding_round_trip(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
-    """Token counts and digests of all documents' ids, and of the text decoded from them."""
+    """Token counts of all documents, digests of their ids and of the text decoded from them."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", encode_text("text", rank_file).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
-                      F.sha2(decode_ids("ids", rank_file), 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return docs.select("doc_id", round_trip("text", rank_file).alias("found")).select("doc_id", "found.*")

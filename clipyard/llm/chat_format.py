@@ -87,7 +87,7 @@ def chat_template(rank_file: str) -> ChatTemplate:
 
 
 def format_conversations(turns: DataFrame, rank_file: str) -> DataFrame:
-    """One training sequence per conversation: ``conv_id``, ``input_ids`` and ``loss_mask``.
+    """One training sequence per conversation: ``conv_id`` and ``example``, a struct of ``input_ids`` and ``loss_mask``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored. Turns follow each other by ``turn`` (NULL first), equal ones by role
@@ -102,7 +102,7 @@ def format_conversations(turns: DataFrame, rank_file: str) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array([x for x, _ in made], pa.list_(pa.int32())),
                                            pa.array([x for _, x in made], pa.list_(pa.bool_()))], ["input_ids", "loss_mask"])
 
-    return grouped.select("conv_id", assemble("turns").alias("made")).select("conv_id", "made.*")
+    return grouped.select("conv_id", assemble("turns").alias("example"))
 
 
 def read_back(formatted: DataFrame, rank_file: str) -> DataFrame:
@@ -115,9 +115,9 @@ def read_back(formatted: DataFrame, rank_file: str) -> DataFrame:
     schema = "n_turns: bigint, turns_sha256: string, loss_chars: bigint, loss_sha256: string, formatted_chars: bigint"
 
     @F.arrow_udf(f"struct<{schema}>")
-    def digest(ids: pa.Array, masks: pa.Array) -> pa.Array:
+    def digest(examples: pa.Array) -> pa.Array:
         template, rows = chat_template(rank_file), []
-        for one, mask in zip(ids, masks):
+        for one, mask in zip(*examples.flatten()):
             one, mask = one.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
             turns, learned = template.read(one), "".join(template.learned_texts(one, mask))
             rows.append({"n_turns": len(turns), "turns_sha256": sha256("".join(f"{a}\n{b}\n" for a, b in turns).encode()).hexdigest(),
@@ -125,7 +125,7 @@ def read_back(formatted: DataFrame, rank_file: str) -> DataFrame:
                          "formatted_chars": len(template.render(one))})
         return pa.array(rows, pa.struct([(k, pa.string() if "sha" in k else pa.int64()) for k in (x.split(":")[0] for x in schema.split(", "))]))
 
-    return formatted.select("conv_id", digest("input_ids", "loss_mask").alias("found")).select("conv_id", "found.*")
+    return formatted.select("conv_id", digest("example").alias("found")).select("conv_id", "found.*")
 
 
 def formatted_conversations(turns: DataFrame, rank_file: str | None = None) -> DataFrame:
