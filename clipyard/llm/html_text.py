@@ -176,7 +176,7 @@ def article_places(wrapper: dict) -> list[str]:
 
     Elements marked as article or main part come first. For pages without one,
     the way from the top follows the child that holds most of the changing
-    text, as long as there is one.
+    text, as long as there is one and it is no block of text itself.
     """
     marked, way = [], []
 
@@ -192,9 +192,10 @@ def article_places(wrapper: dict) -> list[str]:
     while True:
         sizes = {name: _slot_size(child) for name, child in _children(node)}
         best = max(sizes, key=sizes.get, default=None)
-        if best is None or sizes[best] < 0.7 * _slot_size(node):
+        child = dict(_children(node)).get(best)
+        if best is None or sizes[best] < 0.7 * _slot_size(node) or _own_size(child) > 0.5 * sizes[best]:
             return [*marked, ">".join(way)]
-        node = dict(_children(node))[best]
+        node = child
         way.append(best)
 
 
@@ -202,9 +203,12 @@ def _children(node: dict) -> list[tuple[str, dict]]:
     return [x for group in node["groups"] for x in group["of"].items() if x[0] != "#" and not is_aside(x[0], False)]
 
 
+def _own_size(node: dict) -> int:
+    return sum(x["size"] for group in node["groups"] for name, x in group["of"].items() if name == "#" and x["text"] is None)
+
+
 def _slot_size(node: dict) -> int:
-    own = sum(x["size"] for group in node["groups"] for name, x in group["of"].items() if name == "#" and x["text"] is None)
-    return own + sum(_slot_size(x) for _, x in _children(node))
+    return _own_size(node) + sum(_slot_size(x) for _, x in _children(node))
 
 
 def main_text(html: str | None, places: list[str] | None) -> str:

@@ -20,9 +20,9 @@ from clipyard.llm.text_vectors import byte_pair_vector
 
 c = F.col
 
-TEXT_BITS, METADATA_SLOTS = 9, 256
+TEXT_BITS, METADATA_SLOTS = 8, 128
 # Rows the driver trains on, at most about: labelled ones, and as many unlabelled ones.
-TRAINING_ROWS = 8000
+TRAINING_ROWS = 5000
 ROUNDS = 4
 # A view passes on a label when its calibrated probability is this near to 0 or 1.
 SURE = 0.98
@@ -47,17 +47,19 @@ def metadata_view(lang: str | None, source: str | None, n_chars: int | None) ->
     return view
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 400) -> np.ndarray:
-    """Weights of a logistic regression, the constant last, by accelerated gradient descent."""
-    x = np.c_[x, np.ones(len(x), np.float32)]
-    rate = 1 / (0.25 * max(1e-6, np.linalg.norm(x.T @ x / len(x), 2)) + penalty)
-    weights = ahead = np.zeros(x.shape[1], np.float32)
-    for step in range(steps):
-        slope = x.T @ (_probability(x @ ahead) - y) / len(x) + penalty * ahead
-        following = (ahead - rate * slope).astype(np.float32)
-        ahead = following + step / (step + 3) * (following - weights)
-        weights = following
-    return weights
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 150) -> np.ndarray:
+    """Weights of a logistic regression, the constant last.
+
+    Every step solves with the same upper bound of the curvature, which is
+    inverted once and makes each step an improvement.
+    """
+    x = np.c_[x, np.ones(len(x), np.float32)].astype(np.float32)
+    bound = np.linalg.inv(x.T @ x / (4 * len(x)) + penalty * np.eye(x.shape[1]))
+    weights = np.zeros(x.shape[1])
+    for _ in range(steps):
+        miss = _probability(x @ weights.astype(np.float32)) - y
+        weights = weights - bound @ (x.T @ miss.astype(np.float32) / len(x) + penalty * weights)
+    return weights.astype(np.float32)
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
