@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.session import checkpointed
+
 c = F.col
 
 TOKEN = re.compile(
@@ -277,7 +279,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    places = host_places(pages).select("host", "places").checkpoint()
+    places = checkpointed(host_places(pages).select("host", "places"))
     # The places of a host take some hundred bytes; over the limit both sides are shuffled instead.
     if places.count() <= BROADCAST_HOSTS:
         places = F.broadcast(places)

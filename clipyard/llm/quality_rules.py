@@ -15,6 +15,8 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipyard.session import checkpointed
+
 c = F.col
 
 SPACES = " \t\n\x0b\f\r"
@@ -120,7 +122,7 @@ def judge(docs: DataFrame) -> DataFrame:
     not. The statistics are checkpointed: the texts are read once, and filters
     on the verdict cannot repeat the work on them.
     """
-    statistics = rule_statistics(docs).checkpoint()
+    statistics = checkpointed(rule_statistics(docs))
     posterior = estimate_accuracies(statistics).posterior()
     return statistics.select("doc_id", *STATISTICS, "base_failed", (~c("base_failed") & (posterior >= 0.5)).alias("kept"),
                              posterior.alias("posterior"), "votes")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators.graph import connected_components
+from clipyard.session import checkpointed
 
 c = F.col
 
@@ -148,8 +149,8 @@ def near_duplicate_groups(prints: DataFrame, radius: int = 4) -> DataFrame:
     kept. Returns ``doc_id, fingerprint, component_id``: the smallest id of the
     group. Equal fingerprints are merged first, so copies cost one comparison.
     """
-    prints = prints.select("doc_id", "fingerprint").checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    prints = checkpointed(prints.select("doc_id", "fingerprint"))
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     masks = F.array(*[F.lit(m).cast("bigint") for m in block_masks(distinct.count(), radius)])
     grouped = (distinct.select("*", F.posexplode(masks).alias("choice", "mask"))
                .withColumn("key", c("fingerprint").bitwiseAND(c("mask"))).drop("mask"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipyard.llm.word_tokens import word_encoder
+from clipyard.session import checkpointed
 
 c = F.col
 
@@ -45,10 +46,10 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     The counts are checkpointed, so that lengths are worked out once. Sums run inside blocks of lengths and over one row per block, so no task
     sees more than a block or the list of blocks.
     """
-    counts = (lengths.where(c("n_tokens").isNotNull()).groupBy("n_tokens")
+    counts = checkpointed(lengths.where(c("n_tokens").isNotNull()).groupBy("n_tokens")
               .agg(F.count("*").alias("documents"))
               .withColumn("tokens", c("n_tokens") * c("documents"))
-              .withColumn("block", F.floor(c("n_tokens") / BLOCK)).checkpoint())
+              .withColumn("block", F.floor(c("n_tokens") / BLOCK)))
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("block_documents"), F.sum("tokens").alias("block_tokens"))
     above = Window.orderBy(c("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later = blocks.select("block", *[F.coalesce(F.sum(f"block_{x}").over(above), F.lit(0)).alias(f"later_{x}")

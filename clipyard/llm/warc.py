@@ -21,7 +21,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clipyard.session import scratch_folder
+from clipyard.session import checkpointed, scratch_folder
 
 c = F.col
 
@@ -84,7 +84,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                     size += out.write(write_record(*row))
         yield pa.RecordBatch.from_pydict({"path": [f"{folder}/{name}"], "size": [size]})
 
-    return rows.mapInArrow(write, "path string, size long").where(c("size") > 0).checkpoint()
+    return checkpointed(rows.mapInArrow(write, "path string, size long").where(c("size") > 0))
 
 
 def read_archives(archives: DataFrame, split: int = SPLIT) -> DataFrame:
