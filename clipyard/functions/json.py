@@ -3,8 +3,9 @@
 ``try_parse_json`` reads the first JSON value of a text and ignores what
 follows it, so on its own it would accept ``{"a":1} junk``. The checks below
 make "one JSON value, surrounding white space ignored" exact while staying in
-the JVM: scalars are matched by their grammar, and containers must not be
-followed by anything after their closing bracket.
+the JVM: the text is parsed as the only element of an array with a closing
+mark behind it, which nothing but a single value leaves intact, and scalars are
+matched by their grammar.
 """
 
 from __future__ import annotations
@@ -16,11 +17,8 @@ from clipyard.functions.numbers import trim_ws
 
 _NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$"
 _STRING = r'^"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"$'
-_ANY_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# After string literals are blanked, a closing bracket followed by anything
-# other than a separator, another closing bracket or the end means a second
-# value (or junk) follows the first.
-_AFTER_CLOSE = r"[}\]]\s*+[^\s,}\]]"
+# Stands behind the array that holds the parsed text.
+_END = "end of text"
 
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -34,13 +32,12 @@ def with_json(df: DataFrame, text: str, out: str) -> DataFrame:
     parse are separate projection steps, so each is computed once per row.
     """
     t, p = f"{out}__text", f"{out}__parsed"
-    df = df.withColumn(t, trim_ws(F.col(text))).withColumn(p, F.try_parse_json(F.col(t)))
+    df = df.withColumn(t, trim_ws(F.col(text))).withColumn(p, _only_value(F.col(t)))
     tc, pc = F.col(t), F.col(p)
     first, last = F.substring(tc, 1, 1), F.substring(tc, -1, 1)
-    container_ok = pc.isNotNull() & ~F.regexp_replace(tc, _ANY_STRING, '""').rlike(_AFTER_CLOSE)
     kind = (F.when(F.col(text).isNull(), F.lit(None))
-            .when((first == "{") & (last == "}") & container_ok, F.lit("object"))
-            .when((first == "[") & (last == "]") & container_ok, F.lit("array"))
+            .when((first == "{") & (last == "}") & pc.isNotNull(), F.lit("object"))
+            .when((first == "[") & (last == "]") & pc.isNotNull(), F.lit("array"))
             .when(tc.isin("true", "false", "null"), tc)
             .when(tc.rlike(_NUMBER) & pc.isNotNull(), F.lit("number"))
             .when(tc.rlike(_STRING) & pc.isNotNull(), F.lit("string"))
@@ -56,6 +53,13 @@ def with_json(df: DataFrame, text: str, out: str) -> DataFrame:
             .drop(t, p, f"{out}__kind"))
 
 
+def _only_value(text: Column) -> Column:
+    """The JSON value of a text that holds exactly one, else NULL."""
+    held = F.try_parse_json(F.concat(F.lit("[["), text, F.lit(f'],"{_END}"]')))
+    alone = (F.try_variant_get(held, "$[1]", "string") == _END) & F.try_variant_get(held, "$[0][1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(held, "$[0][0]", "variant"))
+
+
 def vget(v: Column, path: str) -> Column:
     """The JSON value at ``path`` as a variant; NULL when the member is absent."""
     return F.try_variant_get(v, path, "variant")

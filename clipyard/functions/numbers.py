@@ -66,8 +66,10 @@ def js_number_text(x: Column) -> Column:
     use ``e`` notation.
     """
     java = x.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(java.cast("decimal(38,17)").cast("string"), r"0+$", ""), r"\.$", "")
+    # Java writes these magnitudes with an exponent; the types hold all of their shortest digits.
+    written = (F.when(F.abs(x) < 1e-3, java.try_cast("decimal(38,24)").cast("string"))
+               .when(F.abs(x) >= 1e7, java.try_cast("decimal(38,10)").cast("string")).otherwise(java))
+    plain = F.regexp_replace(F.regexp_replace(written, r"0+$", ""), r"\.$", "")
     exp = F.regexp_replace(F.regexp_replace(F.regexp_replace(java, r"\.0E", "E"), "E", "e"), r"e(\d)", "e+$1")
     return (F.when(x.isNull(), F.lit(None))
             .when(F.isnan(x), F.lit("NaN"))

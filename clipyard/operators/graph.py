@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipyard.session import checkpointed
+
 c = F.col
 
 
@@ -26,10 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     left, right = links.columns
     links = links.select(c(left).alias("a"), c(right).alias("b")).where(c("a") != c("b"))
-    stars = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label")).distinct().checkpoint()
+    stars = checkpointed(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("label")).distinct())
     state = _state(stars)
     while True:
-        stars = _small_star(_large_star(stars)).checkpoint()
+        stars = checkpointed(_small_star(_large_star(stars)))
         state, before = _state(stars), state
         if state == before:
             return stars

@@ -14,6 +14,7 @@ from clipyard.operators import planning as P
 from clipyard.operators.catalog import value_text
 from clipyard.operators.graph import connected_components
 from clipyard.operators.ranking import with_global_position
+from clipyard.session import checkpointed
 from clipyard.operators.requests import request_json, upload_uris
 from clipyard.settings import DEFAULT_SETTINGS, Settings
 from clipyard.sources import runs as R
@@ -228,10 +229,9 @@ def experiment_groups(spark: SparkSession, root: str) -> DataFrame:
     pre = preflight_objects(spark, root)
     v = c("v")
     keyed = pre.select(c("run_id").alias("node"), vstr(v, "$.sourceVideo").alias("sv"), vstr(v, "$.sourceImage").alias("si"))
-    keys = (keyed.select("node", F.explode(F.array_compact(F.array(
+    keys = checkpointed(keyed.select("node", F.explode(F.array_compact(F.array(
         F.when(c("sv").isNotNull(), F.concat(F.lit("video:"), c("sv"))),
-        F.when(c("si").isNotNull(), F.concat(F.lit("image:"), c("si")))))).alias("key"))
-        .checkpoint())
+        F.when(c("si").isNotNull(), F.concat(F.lit("image:"), c("si")))))).alias("key")))
     # One link per run and source: to the first run of that source, not to every other run.
     first = keys.groupBy("key").agg(F.min("node").alias("first"))
     labels = connected_components(keys.join(first, "key").select("node", "first"))

@@ -41,14 +41,12 @@ def probe_conflicts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     as_text = lambda *cols: F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
     videos = PR.parse_video_reports(t.video_reports.distinct()).select(
-        F.lit("video").alias("kind"), "path", "probed_at", as_text(*PR.VIDEO_FIELDS).alias("tuple"),
-        as_text("probed_at", "report").alias("row"))
+        F.lit("video").alias("kind"), "path", "probed_at", as_text(*PR.VIDEO_FIELDS).alias("tuple"))
     images = PR.parse_image_reports(t.image_reports.distinct()).select(
-        F.lit("image").alias("kind"), "path", "probed_at", as_text(*PR.IMAGE_FIELDS).alias("tuple"),
-        as_text("probed_at", "report", "size_bytes").alias("row"))
+        F.lit("image").alias("kind"), "path", "probed_at", as_text(*PR.IMAGE_FIELDS).alias("tuple"))
     both = videos.unionByName(images)
     return (both.groupBy("kind", "path")
-            .agg(F.countDistinct("row").alias("reports"), F.countDistinct("tuple").alias("versions"),
+            .agg(F.count("*").alias("reports"), F.countDistinct("tuple").alias("versions"),
                  F.min("probed_at").alias("first_probed_at"), F.max("probed_at").alias("last_probed_at"))
             .where(c("versions") >= 2))
 

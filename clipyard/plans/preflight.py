@@ -9,6 +9,7 @@ from clipyard.functions.paths import extension, non_empty
 from clipyard.operators import jobs as J
 from clipyard.operators import planning as P
 from clipyard.operators.requests import request_json
+from clipyard.session import checkpointed
 from clipyard.settings import DEFAULT_SETTINGS, Settings
 from clipyard.sources.probes import image_probe_table, video_probe_table
 from clipyard.sources.tables import Tables
@@ -50,14 +51,19 @@ def planned_jobs(spark: SparkSession, root: str, settings: Settings = DEFAULT_SE
 
 def build_facts(spark: SparkSession, root: str, media: bool = True, videos: bool = True,
                 images: bool = True) -> tuple:
-    """(video facts, image facts): per media path, existence and latest probe of that kind."""
+    """(video facts, image facts): per media path, existence and latest probe of that kind.
+
+    Video facts are checkpointed: over stored facts, adaptive execution splits
+    the jobs of a heavily used video in the join, which it does not do over an
+    aggregation in the same query.
+    """
     t = Tables(spark, root)
     files = t.media_files if media else None
     video = J.role_facts(files, video_probe_table(t.video_reports) if videos else None, "vp") \
         if (media or videos) else None
     image = J.role_facts(files, image_probe_table(t.image_reports) if images else None, "ip") \
         if (media or images) else None
-    return video, image
+    return checkpointed(video) if video else None, image
 
 
 def job_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from clipyard.operators import outcomes as O
 from clipyard.plans import catalog as CA
 from clipyard.plans import preflight as PF
 from clipyard.sources import runs as R
-from clipyard.sources.tables import SCHEMAS, Tables, check_schema
+from clipyard.sources.tables import Tables, check_schema, row_key
 from clipyard.streaming.changelog import BatchLog, read_batches, write_batch
 
 c = F.col
@@ -95,8 +95,8 @@ def ingest_outcomes(spark: SparkSession, attempts: DataFrame, out: str) -> None:
     classified = O.classify_attempts(attempts)
     if done:
         seen = read_batches(spark, f"{out}/rows", "row string", done).select("row")
-        classified = classified.withColumn("row", _row_key()).join(seen, "row", "left_anti").drop("row")
-    write_batch(classified.select(_row_key().alias("row")), f"{out}/rows", batch)
+        classified = classified.withColumn("row", row_key("attempts")).join(seen, "row", "left_anti").drop("row")
+    write_batch(classified.select(row_key("attempts").alias("row")), f"{out}/rows", batch)
     write_batch(O.outcome_partials(classified), f"{out}/partials", batch)
     log.commit(batch)
     current = current_outcomes(spark, out)
@@ -108,11 +108,6 @@ def ingest_outcomes(spark: SparkSession, attempts: DataFrame, out: str) -> None:
      .write.mode("overwrite").partitionBy("run_date", "kind").parquet(f"{out}/records"))
 
 
-def _row_key():
-    cols = [f.name for f in SCHEMAS["attempts"].fields]
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
-
-
 def current_outcomes(spark: SparkSession, out: str) -> DataFrame:
     done = BatchLog(spark, out).committed()
     schema = spark.read.parquet(f"{out}/partials/data/batch={done[0]}").schema

@@ -6,9 +6,12 @@ query uses (Parquet column pruning) and a drifting file fails loudly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipyard.session import apply_result_conf
+
 S, TS, L, I, B = T.StringType(), T.TimestampType(), T.LongType(), T.IntegerType(), T.BooleanType()
 
 
@@ -45,21 +48,14 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table from ``root`` with its declared schema, spread over the cores."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    # Jobs are de-duplicated by a shuffle straight away, which spreads them anyway.
-    return df if name == "jobs" else spread(df)
-
+    """Read one input table from ``root`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
 
-    A small Parquet file is one row group and so one task; the per-row JSON
-    and text parsing that follows would then run on a single core. Large
-    inputs already split into many tasks and are left as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+def row_key(name: str) -> Column:
+    """Hash of a whole row of table ``name``; equal only for rows equal in every column, to the microsecond."""
+    columns = [F.unix_micros(f.name).alias(f.name) if f.dataType == TS else F.col(f.name) for f in SCHEMAS[name].fields]
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
 
 
 def check_schema(df: DataFrame, name: str) -> DataFrame:
@@ -77,6 +73,7 @@ class Tables:
     """Lazy access to the input tables under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        apply_result_conf(spark)
         self.spark, self.root = spark, root
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clipyard.session import apply_result_conf
 from clipyard.sources.tables import SCHEMAS
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` found in ``folder`` (``<name>.parquet`` or ``<name>/*``).
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream table ``name`` in ``folder``: ``<name>*.parquet``, each a file or a folder of part files.
 
-    New files dropped into the folder are picked up by later triggers; each
-    trigger takes at most ``files_per_trigger`` files, oldest first.
+    Files that arrive later are picked up by later triggers. A trigger takes
+    all new files, or at most ``files_per_trigger``, oldest first.
     """
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(folder))
+    apply_result_conf(spark)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def run_available(stream: DataFrame, checkpoint: str, each_batch, name: str) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clipyard.operators import outcomes as O
 from clipyard.session import scratch_folder
-from clipyard.sources.tables import SCHEMAS
+from clipyard.sources.tables import SCHEMAS, row_key
 from clipyard.streaming.changelog import BatchLog, read_batches, write_batch
 from clipyard.streaming.common import run_available, table_stream
 
@@ -23,12 +23,11 @@ c = F.col
 
 
 def run_outcome_stream(spark: SparkSession, tables: str, state: str, attempts_folder: str | None = None,
-                       files_per_trigger: int = 1) -> None:
+                       files_per_trigger: int | None = None) -> None:
     """Consume the attempts stream available now; resumable from ``state``."""
     log = BatchLog(spark, state)
-    cols = [f.name for f in SCHEMAS["attempts"].fields]
     stream = (table_stream(spark, attempts_folder or tables, "attempts", files_per_trigger)
-              .withColumn("_row", F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256))
+              .withColumn("_row", row_key("attempts"))
               .dropDuplicates(["_row"]))
 
     def each(batch: DataFrame, batch_id: int) -> None:

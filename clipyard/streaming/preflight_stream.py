@@ -30,7 +30,7 @@ PLAN_SCHEMA = ("job_id bigint, accepted boolean, reject_reason string, run_id st
 
 
 def run_preflight_stream(spark: SparkSession, tables: str, state: str, jobs_folder: str | None = None,
-                         files_per_trigger: int = 1) -> None:
+                         files_per_trigger: int | None = None) -> None:
     """Consume the jobs stream available now; resumable from ``state``."""
     log = BatchLog(spark, state)
     facts = []
