@@ -32,7 +32,7 @@ def with_json(df: DataFrame, text: str, out: str) -> DataFrame:
     parse are separate projection steps, so each is computed once per row.
     """
     t, p = f"{out}__text", f"{out}__parsed"
-    df = df.withColumn(t, trim_ws(F.col(text))).withColumn(p, _only_value(F.col(t)))
+    df = df.withColumn(t, trim_ws(F.col(text))).withColumn(p, _held(F.col(t))).withColumn(p, _only_value(F.col(p)))
     tc, pc = F.col(t), F.col(p)
     first, last = F.substring(tc, 1, 1), F.substring(tc, -1, 1)
     kind = (F.when(F.col(text).isNull(), F.lit(None))
@@ -48,14 +48,19 @@ def with_json(df: DataFrame, text: str, out: str) -> DataFrame:
                & ~((kc == "number") & (tc.try_cast("double") == 0))
                & ~((kc == "string") & (tc == '""')))
     valid = kc.isNotNull() & (kc != "invalid")
-    return (df.withColumn(out, F.struct(kc.alias("kind"), F.when(valid, pc).alias("value"),
-                                        F.coalesce(present, F.lit(False)).alias("present")))
-            .drop(t, p, f"{out}__kind"))
+    found = F.struct(kc.alias("kind"), F.when(valid, pc).alias("value"), F.coalesce(present, F.lit(False)).alias("present"))
+    # Filters on the result stop at the generator; moved below it they would parse every text again.
+    kept = [x for x in df.columns if x not in (t, p, f"{out}__kind", out)]
+    return df.select(*kept, F.explode(F.array(found)).alias(out))
 
 
-def _only_value(text: Column) -> Column:
-    """The JSON value of a text that holds exactly one, else NULL."""
-    held = F.try_parse_json(F.concat(F.lit("[["), text, F.lit(f'],"{_END}"]')))
+def _held(text: Column) -> Column:
+    """The text parsed as the element of an array, with a mark behind that array."""
+    return F.try_parse_json(F.concat(F.lit("[["), text, F.lit(f'],"{_END}"]')))
+
+
+def _only_value(held: Column) -> Column:
+    """The value of a text that ``_held`` parsed, if it is exactly one, else NULL."""
     alone = (F.try_variant_get(held, "$[1]", "string") == _END) & F.try_variant_get(held, "$[0][1]", "variant").isNull()
     return F.when(alone, F.try_variant_get(held, "$[0][0]", "variant"))
 
