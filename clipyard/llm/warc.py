@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from hashlib import sha1
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
