@@ -15,6 +15,7 @@ from clipyard.operators import jobs as J
 from clipyard.operators import outcomes as O
 from clipyard.plans import catalog as CA
 from clipyard.plans import preflight as PF
+from clipyard.session import checkpointed, scratch_folder
 from clipyard.sources import runs as R
 from clipyard.sources.tables import Tables, check_schema, row_key
 from clipyard.streaming.changelog import BatchLog, read_batches, write_batch
@@ -127,3 +128,24 @@ def write_review_queue(spark: SparkSession, root: str, out: str) -> None:
 def write_generation_requests(spark: SparkSession, root: str, out: str) -> None:
     """Write the request table of runs going on to generation (preflight-only stops are dropped)."""
     CA.generation_requests(spark, root).write.mode("overwrite").parquet(f"{out}/generation_requests")
+
+
+def preflight_record_write(spark: SparkSession, root: str) -> DataFrame:
+    """Save the preflight record of every accepted job, partitioned by run date, and read the table back.
+
+    Rows of a date are brought together before writing, large dates in several
+    files. A hash sum over all rows shows that the table holds what was given
+    to it; if not, the job fails.
+    """
+    rows = checkpointed(PF.preflight_record_build(spark, root).select("job_id", "run_id", "run_date", c("record_json").alias("record")))
+    folder = scratch_folder(spark, "preflight-records")
+    rows.hint("rebalance", "run_date").write.partitionBy("run_date").parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    if _content(written) != _content(rows):
+        raise RuntimeError(f"the table in {folder} differs from the records written to it")
+    return written
+
+
+def _content(rows: DataFrame) -> tuple:
+    """Row count and hash sum of a table, the same in any order."""
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())

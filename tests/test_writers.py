@@ -1,5 +1,6 @@
 """Writer jobs: record table round trip, preflight resume and outcome upserts."""
 
+import json
 import os
 import tempfile
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clipyard.plans import catalog as CA
 from clipyard.plans import outcomes as OU
+from clipyard.plans import preflight as PF
 from clipyard.plans import writers as W
 from clipyard.sources.tables import Tables
 
@@ -44,3 +46,14 @@ def test_outcome_ingest_upserts(spark, data_dir):
     W.ingest_outcomes(spark, attempts, out)
     W.ingest_outcomes(spark, attempts, out)
     assert same_rows(W.current_outcomes(spark, out), OU.outcome_ingest(spark, root))
+
+
+def test_preflight_records_come_back(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    written = {r.job_id: r for r in W.preflight_record_write(spark, root).collect()}
+    accepted = {r.job_id: r.run_id for r in PF.batch_preflight(spark, root).where("accepted").collect()}
+    assert {k: r.run_id for k, r in written.items()} == accepted
+    for r in written.values():
+        record = json.loads(r.record)
+        assert record["createdAt"][:10] == str(r.run_date) and record["createdAt"].endswith("Z")
+        assert {"sizeBytes", "width"} <= set(record["image"]["prepared"]) and record["model"] == "perf_model_2"
