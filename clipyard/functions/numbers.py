@@ -78,3 +78,17 @@ def js_number_text(x: Column) -> Column:
             .when(x == 0, F.lit("0"))
             .when((F.abs(x) < 1e-6) | (F.abs(x) >= 1e21), exp)
             .otherwise(plain))
+
+
+def plain_number_text(x: Column) -> Column:
+    """Shortest round-trip digits of a finite double without an exponent: 5.0 gives ``5``, 1.5e-7 ``0.00000015``."""
+    java = F.abs(x).cast("string")
+    part = lambda i: F.regexp_extract(java, r"^(\d+)\.(\d+)(?:E(-?\d+))?$", i)
+    fraction = F.when(part(2) == "0", F.lit("")).otherwise(part(2))
+    digits, power = F.concat(part(1), fraction), F.coalesce(part(3).try_cast("int"), F.lit(0))
+    # The decimal point stands behind this many digits.
+    point = F.length(part(1)) + power
+    whole = F.when(point <= 0, F.lit("0")).otherwise(F.rpad(digits, point, "0"))
+    rest = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(F.substring(digits, point + 1, F.length(digits)))
+    text = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), whole, F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(F.lit("")))
+    return F.when(x == 0, F.lit("0")).otherwise(text)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clipyard.functions.json import is_numeric_type, vbool, vobject, vstr, vtruthy, vtype
+from clipyard.functions.json import is_numeric_type, vbool, vnum, vobject, vstr, vtruthy, vtype
 from clipyard.functions.numbers import js_number_text
 from clipyard.settings import ARTIFACT_FILES, DEFAULT_SETTINGS, RECORD_FILES, Settings
 
@@ -65,6 +65,8 @@ def preflight_fields(v: Column) -> list:
         vstr(v, "$.preparedImage").alias("prepared_image"),
         vbool(v, "$.preflightOnly").alias("preflight_only"),
         F.when(prep, trim).alias("trim_text"),
+        vnum(v, "$.preparation.trimStartSeconds").alias("trim_start"),
+        vnum(v, "$.preparation.trimDurationSeconds").alias("trim_duration"),
         vtruthy(v, "$.preparation.autoCropApplied").alias("auto_crop_truthy"),
         vtruthy(v, "$.preparation.autoTrimApplied").alias("auto_trim_truthy"),
         vbool(v, "$.preparation.autoCropApplied").alias("auto_crop"),

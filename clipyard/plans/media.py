@@ -23,7 +23,7 @@ def media_file_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def media_header_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Format, pixel size, duration and frame rate read from each file's leading bytes."""
-    return extract_headers(Tables(spark, root).media_files)
+    return extract_headers(Tables(spark, root).media_files).drop("size_bytes")
 
 
 def video_probe_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +85,29 @@ def header_probe_mismatch(spark: SparkSession, root: str) -> DataFrame:
                                         F.when(is_video, c("probe_duration")).alias("probe_duration"))
 
 
+def media_metadata_build(spark: SparkSession, root: str) -> DataFrame:
+    """One metadata row per video and image: from its latest usable probe report, else from its own header.
+
+    Headers are read in the scan, so only the few values found there are
+    shuffled. The values of one file all come from the same source.
+    """
+    t = Tables(spark, root)
+    files = extract_headers(t.media_files.where(media_kind(c("path")).isNotNull())).withColumn("kind", media_kind(c("path")))
+    videos = PR.video_probe_table(t.video_reports).where(c("ok")).select(
+        "path", F.lit("video").alias("kind"), F.struct("width", "height", c("duration").alias("duration_seconds"), "frame_rate").alias("probe"))
+    images = PR.image_probe_table(t.image_reports).where(c("ok")).select("path", F.lit("image").alias("kind"), F.struct(
+        "width", "height", F.lit(None).cast("double").alias("duration_seconds"), F.lit(None).cast("double").alias("frame_rate")).alias("probe"))
+    joined = files.join(videos.unionByName(images), ["path", "kind"], "left")
+    header_kind = F.when(c("format").isin("mp4", "mov"), "video").when(c("format").isin("png", "jpeg"), "image")
+    source = (F.when(c("probe").isNotNull(), "probe").when(c("readable") & (header_kind == c("kind")), "header").otherwise("none"))
+    is_video = c("kind") == "video"
+    header = {"width": c("width"), "height": c("height"), "duration_seconds": F.when(is_video, c("duration_seconds")),
+              "frame_rate": F.when(is_video, c("frame_rate"))}
+    return joined.withColumn("source", source).select(
+        "path", "kind", "source", *[F.when(c("source") == "probe", c(f"probe.{x}")).when(c("source") == "header", value).alias(x)
+                                    for x, value in header.items()], "size_bytes")
+
+
 # Reference SQL (DuckDB) for media_file_scan over the media_files view.
 MEDIA_FILE_SCAN_SQL = """
 WITH f AS (

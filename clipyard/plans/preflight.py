@@ -154,6 +154,43 @@ def missing_media(spark: SparkSession, root: str) -> DataFrame:
     return wanted.join(t.media_files.select("path"), "path", "left_anti").select("job_id", "role", "path")
 
 
+def prepared_facts(t: Tables) -> DataFrame:
+    """One row per run folder with the latest probes of its prepared video (``vm``) and image (``im``)."""
+    def of_folder(probes: DataFrame, name: str, column: str, *fields: str) -> DataFrame:
+        known = F.when(F.forall(F.array(*[c(x).isNotNull() for x in fields]), lambda x: x), F.struct(*fields))
+        return (probes.where(c("path").endswith(name))
+                .select(F.substring(c("path"), F.lit(1), F.char_length("path") - len(name)).alias("folder"), known.alias(column)))
+
+    videos = of_folder(video_probe_table(t.prepared_video_reports), "/prepared-video.mp4", "vm", "width", "height", "duration")
+    images = of_folder(image_probe_table(t.prepared_image_reports), "/prepared-image.jpg", "im", "width", "height")
+    return videos.unionByName(images, allowMissingColumns=True).groupBy("folder").agg(F.max("vm").alias("vm"), F.max("im").alias("im"))
+
+
+def prepared_probe_join(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Accepted jobs judged on measured prepared media, on predictions where nothing was measured.
+
+    Files in a folder that several jobs share cannot be told apart, so those
+    jobs keep their predictions. They are joined on their id, which matches no
+    folder and spreads them over the tasks.
+    """
+    jobs = planned_jobs(spark, root, settings).where(c("accepted"))
+    jobs = jobs.withColumn("folder", F.when(c("collision"), c("job_id").cast("string")).otherwise(c("run_folder")))
+    joined = jobs.join(prepared_facts(Tables(spark, root)), "folder", "left")
+    video, image = c("vm").isNotNull(), c("im").isNotNull()
+    measured = joined.select(
+        "job_id", video.alias("video_measured"), image.alias("image_measured"),
+        F.when(video, c("vm.width")).otherwise(c("prepared_video_width")).alias("prepared_video_width"),
+        F.when(video, c("vm.height")).otherwise(c("prepared_video_height")).alias("prepared_video_height"),
+        F.when(video, c("vm.duration")).otherwise(c("trim.prepared_duration_seconds")).alias("prepared_duration_seconds"),
+        F.when(image, c("im.width")).otherwise(c("prepared_image_width")).alias("prepared_image_width"),
+        F.when(image, c("im.height")).otherwise(c("prepared_image_height")).alias("prepared_image_height"),
+        c("ratio").alias("requested"))
+    ratio = P.choose_ratio(c("requested"), c("prepared_video_width"), c("prepared_video_height"), settings)["ratio"]
+    codes = P.warning_codes(c("prepared_duration_seconds"), c("prepared_video_width"), c("prepared_video_height"),
+                            c("prepared_image_width"), c("prepared_image_height"), settings)
+    return measured.withColumn("ratio", ratio).withColumn("warning_codes", codes).drop("requested")
+
+
 PREFLIGHT_COLUMNS = ("job_id", "accepted", "reject_reason", "run_id", "run_folder", "collision", "preflight_only",
                      "needs_conversion", "auto_crop_applied", "crop_x", "crop_y", "crop_width", "crop_height",
                      "trim_start_seconds", "trim_duration_seconds", "auto_trim_applied", "prepared_duration_seconds",

@@ -30,6 +30,9 @@ SCHEMAS = {
     "video_reports": _schema(("path", S), ("probed_at", TS), ("report", S)),
     # One run of the image probe tool per row: its text report and the file size.
     "image_reports": _schema(("path", S), ("probed_at", TS), ("report", S), ("size_bytes", L)),
+    # Probe reports of prepared files, in the same forms.
+    "prepared_video_reports": _schema(("path", S), ("probed_at", TS), ("report", S)),
+    "prepared_image_reports": _schema(("path", S), ("probed_at", TS), ("report", S), ("size_bytes", L)),
     # One file under the run root per row.
     "run_files": _schema(("path", S), ("modification_time", TS), ("length", L)),
     # The text of each JSON record file in a run folder.
