@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -52,14 +53,18 @@ def label(tag: str, attributes: str) -> str:
     return ".".join([tag, *dict.fromkeys(words)])
 
 
+@lru_cache(100_000)
 def is_aside(name: str, in_article: bool) -> bool:
-    """Whether an element holds other things than the article. An article's own header holds its title."""
+    """Whether an element looks as if it held other things than the article. An article's own header holds its title."""
     tag, *words = name.split(".")
+    if tag in ("html", "body"):
+        return False
     if in_article or set(words) & {"article", "entry", "post"}:
         return tag in ASIDE_TAGS - {"header"} or bool(set(words) & (ASIDE_WORDS - {"header"}))
     return tag in ASIDE_TAGS or bool(set(words) & ASIDE_WORDS)
 
 
+@lru_cache(100_000)
 def is_article(name: str) -> bool:
     tag, *words = name.split(".")
     return tag in ("article", "main") or bool(set(words) & ARTICLE_WORDS)
@@ -96,7 +101,12 @@ def page_texts(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
 
 
 def wrapper_of(html: str) -> dict:
-    """The wrapper of a single page. Nodes: ``text`` (None: a slot), ``size`` of it, ``optional``, and ``groups`` of children."""
+    """The wrapper of a single page.
+
+    Nodes: ``text`` (None: a slot), ``size`` of it, ``optional``, ``groups`` of
+    children, and ``around``, the pages that find the article inside an element
+    that looks aside, less those that do not.
+    """
     top = _node()
     at, open_nodes = (), [top]
     for path, text in page_texts(html):
@@ -108,11 +118,53 @@ def wrapper_of(html: str) -> dict:
         at = path
         if text.strip():
             _append(open_nodes[-1]["groups"], "#", _node(text.strip()))
+    _find_frames(top, False)
     return top
 
 
+def _find_frames(part: dict, in_article: bool) -> None:
+    """Note for each element of a page that looks aside whether it is a frame around the article, as in ``has-sidebar``.
+
+    It is one if nearly all text stands inside, or most of it and an article
+    element. What stands beside an article element is none.
+    """
+    size, asides, articles, nodes = 0, [], [], [part]
+    while nodes:
+        for group in nodes.pop()["groups"]:
+            for name, child in group["of"].items():
+                if name == "#":
+                    size += child["size"]
+                elif is_aside(name, in_article):
+                    asides.append((name, child))
+                else:
+                    (articles if is_article(name) else nodes).append(child)
+    articles = [x for x in articles if _holds(x)[0]]
+    for article in articles:
+        _find_frames(article, True)
+    for name, child in asides:
+        inside, has_article = (0, False) if articles else _holds(child)
+        tag, *words = name.split(".")
+        more_words = tag == "form" or bool(set(words) - ASIDE_WORDS)
+        frame = (has_article or more_words) and inside > (1 if has_article and more_words else 9) * size
+        child["around"] += 1 if frame else -1
+        if frame:
+            _find_frames(child, in_article)
+
+
+def _holds(node: dict) -> tuple[int, bool]:
+    """Size of all text in an element of a page, and whether it has an article element that does not look aside."""
+    size, has_article, nodes = 0, False, [node]
+    while nodes:
+        for group in nodes.pop()["groups"]:
+            for name, child in group["of"].items():
+                size += child["size"]
+                has_article |= is_article(name) and not is_aside(name, False)
+                nodes.append(child)
+    return size, has_article
+
+
 def _node(text: str | None = None) -> dict:
-    return {"text": text and text[:40], "size": len(text or ""), "optional": False, "groups": []}
+    return {"text": text and text[:40], "size": len(text or ""), "optional": False, "around": 0, "groups": []}
 
 
 def _find(groups: list, name: str) -> int | None:
@@ -141,6 +193,7 @@ def _merge(a: dict, b: dict) -> dict:
     """Align node ``b`` with ``a`` and resolve their mismatches in ``a``."""
     a["text"] = a["text"] if a["text"] == b["text"] else None
     a["size"] += b["size"]
+    a["around"] += b["around"]
     a["optional"] |= b["optional"]
     groups, at, seen = a["groups"], -1, set()
     for group in b["groups"]:
@@ -201,8 +254,18 @@ def article_places(wrapper: dict) -> list[str]:
         way.append(best)
 
 
-def _children(node: dict) -> list[tuple[str, dict]]:
-    return [x for group in node["groups"] for x in group["of"].items() if x[0] != "#" and not is_aside(x[0], False)]
+def article_frames(node: dict, path: tuple[str, ...] = (), in_article: bool = False) -> list[str]:
+    """Elements that look aside but stand around the article on most pages that have them, as paths of labels."""
+    found = []
+    for name, child in _children(node, in_article):
+        own = (*path, name)
+        found += [">".join(own)] * is_aside(name, in_article) + article_frames(child, own, in_article or is_article(name))
+    return found
+
+
+def _children(node: dict, in_article: bool = False) -> list[tuple[str, dict]]:
+    return [(name, x) for group in node["groups"] for name, x in group["of"].items()
+            if name != "#" and (x["around"] > 0 or not is_aside(name, in_article))]
 
 
 def _own_size(node: dict) -> int:
@@ -213,19 +276,20 @@ def _slot_size(node: dict) -> int:
     return _own_size(node) + sum(_slot_size(x) for _, x in _children(node))
 
 
-def main_text(html: str | None, places: list[str] | None) -> str:
+def main_text(html: str | None, places: list[str] | None, frames: Container[str] = ()) -> str:
     """Text of the article: blocks in page order with single spaces; empty if there is none.
 
     ``places`` are those of the page's host. All of its marked articles count;
     a page without them gives the text at the host's usual place, and one
     without that all of its text, always less what stands beside an article.
+    ``frames`` are the host's elements that only look as if they did.
     """
     *marked, usual = [tuple(x.split(">")) if x else () for x in places or [""]]
     marked, known, texts = set(marked), {}, ([], [], [])
     for path, text in page_texts(html or ""):
         if path not in known:
             inside = next((i for i in range(len(path)) if path[:i + 1] in marked), len(path))
-            beside = any(is_aside(x, i >= inside) for i, x in enumerate(path))
+            beside = any(is_aside(x, i >= inside) and ">".join(path[:i + 1]) not in frames for i, x in enumerate(path))
             known[path] = (not beside and inside < len(path), not beside and path[:len(usual)] == usual, not beside)
         for kept, own in zip(known[path], texts):
             own.append(text if kept else " ")
@@ -233,7 +297,7 @@ def main_text(html: str | None, places: list[str] | None) -> str:
 
 
 def host_places(pages: DataFrame) -> DataFrame:
-    """Infer each host's wrapper from all its pages; returns ``host``, ``places`` and the ``wrapper`` as an expression.
+    """Infer each host's wrapper from all its pages; returns ``host``, ``places``, ``frames`` and the ``wrapper`` as an expression.
 
     Wrappers are merged inside every scan task first, then in two steps over
     the cluster, so a host with very many pages is never gathered in one task.
@@ -261,9 +325,10 @@ def host_places(pages: DataFrame) -> DataFrame:
 
     def finish(table: pa.Table) -> pa.Table:
         done = json.loads(merge(table)["wrapper"][0].as_py())
-        return pa.table({"host": table["host"][:1], "places": [article_places(done)], "wrapper": [expression(done)]})
+        return pa.table({"host": table["host"][:1], "places": [article_places(done)], "frames": pa.array([article_frames(done)], pa.list_(pa.string())),
+                         "wrapper": [expression(done)]})
 
-    return some.groupBy("host").applyInArrow(finish, "host string, places array<string>, wrapper string")
+    return some.groupBy("host").applyInArrow(finish, "host string, places array<string>, frames array<string>, wrapper string")
 
 
 def _wrapper_rows(wrappers: dict[str, dict]) -> pa.RecordBatch:
@@ -279,16 +344,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    places = checkpointed(host_places(pages).select("host", "places"))
+    places = checkpointed(host_places(pages).select("host", "places", "frames"))
     # The places of a host take some hundred bytes; over the limit both sides are shuffled instead.
     if places.count() <= BROADCAST_HOSTS:
         places = F.broadcast(places)
 
     @F.arrow_udf("string")
-    def text_of(html: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([main_text(x.as_py(), y.as_py()) for x, y in zip(html, found)], pa.string())
+    def text_of(html: pa.Array, found: pa.Array, frames: pa.Array) -> pa.Array:
+        return pa.array([main_text(x.as_py(), y.as_py(), z.as_py()) for x, y, z in zip(html, found, frames)], pa.string())
 
-    texts = pages.join(places, "host").select("page_id", "url", text_of("html", "places").alias("text"))
+    texts = pages.join(places, "host").select("page_id", "url", text_of("html", "places", "frames").alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 

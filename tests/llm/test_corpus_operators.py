@@ -103,6 +103,22 @@ def test_main_text_with_and_without_article_elements(spark):
     assert sorted(got) == sorted([(i, t, len(t)) for i, t in texts.items()] + [(14, "deep", 4), (14, "a < b", 5)])
 
 
+def host_texts(spark, pages):
+    """Main texts of pages that make up one host, in their order."""
+    df = spark.createDataFrame([(i, "http://d.example/", x) for i, x in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in html_text.extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_frames_named_after_a_sidebar_keep_their_article(spark):
+    side = '<div class="sidebar"><article>Teaser {n}</article></div><div class="comments"><p>' + "Nice {n} " * 40 + "</div>"
+    frames = ['<body class="has-sidebar">{}', '<body><div id="content-with-sidebar">{}</div>', '<body><form id="page">{}</form>',
+              '<body><main><div class="layout has-sidebar">{}</div></main>', '<body><article class="post with-sidebar">{}</article>']
+    for article in ("<article><h1>Title {n}</h1><p>Some text {n}</article>", '<div class="story"><h1>Title {n}</h1><p>Some text {n}</div>'):
+        for frame in frames[:None if "<article>" in article else 2]:
+            pages = [frame.format(article + side * ("<article>" in article)).format(n=n) for n in range(3)]
+            assert host_texts(spark, pages) == [f"Title {n} Some text {n}" for n in range(3)], pages[0]
+
+
 def test_archive_round_trip_over_small_ranges(spark, tmp_path):
     rng = random.Random(8)
     noise = ["".join(chr(rng.randrange(32, 3000)) for _ in range(rng.randrange(4000))) for _ in range(40)]
