@@ -230,8 +230,8 @@ def article_places(wrapper: dict) -> list[str]:
     """Where a host's articles stand, best place first, as paths of labels.
 
     Elements marked as article or main part come first. For pages without one,
-    the way from the top follows the child that holds most of the changing
-    text, as long as there is one and it is no block of text itself.
+    the way from the top follows the child that holds all of the changing text,
+    as long as there is one and it is no block of text itself.
     """
     marked, way = [], []
 
@@ -248,7 +248,7 @@ def article_places(wrapper: dict) -> list[str]:
         sizes = {name: _slot_size(child) for name, child in _children(node)}
         best = max(sizes, key=sizes.get, default=None)
         child = dict(_children(node)).get(best)
-        if best is None or sizes[best] < 0.7 * _slot_size(node) or _own_size(child) > 0.5 * sizes[best]:
+        if best is None or sizes[best] < _slot_size(node) or _own_size(child) > 0.5 * sizes[best]:
             return [*marked, ">".join(way)]
         node = child
         way.append(best)

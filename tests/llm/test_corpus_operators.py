@@ -119,6 +119,13 @@ def test_frames_named_after_a_sidebar_keep_their_article(spark):
             assert host_texts(spark, pages) == [f"Title {n} Some text {n}" for n in range(3)], pages[0]
 
 
+def test_article_split_over_sibling_blocks_stays_whole(spark):
+    page = ('<body><div class="page"><div class="head"><h1>Title {n}</h1></div><div class="intro">Lead {n}</div>'
+            '<div class="story"><p>' + "Long text {n} " * 30 + '</p><p>End {n}</p></div></div><div class="legal">All rights</div>')
+    want = "Title {n} Lead {n} " + "Long text {n} " * 30 + "End {n}"
+    assert host_texts(spark, [page.format(n=n) for n in range(4)]) == [want.format(n=n) for n in range(4)]
+
+
 def test_archive_round_trip_over_small_ranges(spark, tmp_path):
     rng = random.Random(8)
     noise = ["".join(chr(rng.randrange(32, 3000)) for _ in range(rng.randrange(4000))) for _ in range(40)]
