@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Container, Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -103,7 +104,8 @@ def page_texts(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
 def wrapper_of(html: str) -> dict:
     """The wrapper of a single page.
 
-    Nodes: ``text`` (None: a slot), ``size`` of it, ``optional``, ``groups`` of
+    Nodes: ``text`` (None: a slot), ``size`` of it, ``digest`` of all of it on a
+    page (None: pages differ), ``pages`` that have it, ``optional``, ``groups`` of
     children, and ``around``, the pages that find the article inside an element
     that looks aside, less those that do not.
     """
@@ -164,7 +166,13 @@ def _holds(node: dict) -> tuple[int, bool]:
 
 
 def _node(text: str | None = None) -> dict:
-    return {"text": text and text[:40], "size": len(text or ""), "optional": False, "around": 0, "groups": []}
+    digest = text and _digest(text)
+    # A long text is named by its beginning and its digest.
+    return {"text": text if len(text or "") <= 40 else f"{text[:40]}…{digest}", "size": len(text or ""), "digest": digest, "pages": 1, "optional": False, "around": 0, "groups": []}
+
+
+def _digest(text: str) -> str:
+    return blake2b(text.encode(), digest_size=8).hexdigest()
 
 
 def _find(groups: list, name: str) -> int | None:
@@ -172,13 +180,16 @@ def _find(groups: list, name: str) -> int | None:
 
 
 def _append(groups: list, name: str, node: dict) -> dict:
-    """Add an element behind its siblings. One that was there before makes all since then a repeated group."""
+    """Add an element of the same page behind its siblings. One that was there before makes all since then a repeated group."""
     at = _find(groups, name)
     if at is None:
         groups.append({"repeated": False, "of": {name: node}})
         return node
     _join(groups, at, len(groups) - 1)
-    return _merge(groups[at]["of"][name], node)
+    same = groups[at]["of"][name]
+    digest = node["digest"] and _digest(same["digest"] + node["digest"])
+    _merge(same, node).update(digest=digest, pages=1)
+    return same
 
 
 def _join(groups: list, first: int, last: int) -> None:
@@ -192,7 +203,9 @@ def _join(groups: list, first: int, last: int) -> None:
 def _merge(a: dict, b: dict) -> dict:
     """Align node ``b`` with ``a`` and resolve their mismatches in ``a``."""
     a["text"] = a["text"] if a["text"] == b["text"] else None
+    a["digest"] = a["digest"] if a["digest"] == b["digest"] else None
     a["size"] += b["size"]
+    a["pages"] += b["pages"]
     a["around"] += b["around"]
     a["optional"] |= b["optional"]
     groups, at, seen = a["groups"], -1, set()
@@ -219,7 +232,7 @@ def _merge(a: dict, b: dict) -> dict:
 def expression(node: dict) -> str:
     """A wrapper written as a regular expression over elements, ``#`` for a text slot."""
     def write(name: str, child: dict) -> str:
-        inner = ("#" if child["text"] is None else repr(child["text"])) if name == "#" else f"<{name}>{expression(child)}</>"
+        inner = ("#" if child["text"] is None else repr(child["text"][:41])) if name == "#" else f"<{name}>{expression(child)}</>"
         return f"({inner})?" if child["optional"] else inner
 
     parts = ["".join(write(*x) for x in group["of"].items()) for group in node["groups"]]
@@ -231,9 +244,10 @@ def article_places(wrapper: dict) -> list[str]:
 
     Elements marked as article or main part come first. For pages without one,
     the way from the top follows the child that holds all of the changing text,
-    as long as there is one and it is no block of text itself.
+    as long as there is one and it is no block of text itself. Text changes
+    unless most pages have the same; where none does, all places count.
     """
-    marked, way = [], []
+    marked, way, pages = [], [], wrapper["pages"]
 
     def search(node: dict, path: list[str]) -> None:
         for name, child in _children(node):
@@ -245,10 +259,10 @@ def article_places(wrapper: dict) -> list[str]:
     search(wrapper, [])
     node = wrapper
     while True:
-        sizes = {name: _slot_size(child) for name, child in _children(node)}
+        sizes = {name: _slot_size(child, pages) for name, child in _children(node)}
         best = max(sizes, key=sizes.get, default=None)
         child = dict(_children(node)).get(best)
-        if best is None or sizes[best] < _slot_size(node) or _own_size(child) > 0.5 * sizes[best]:
+        if not sizes.get(best) or sizes[best] < _slot_size(node, pages) or _own_size(child, pages) > 0.5 * sizes[best]:
             return [*marked, ">".join(way)]
         node = child
         way.append(best)
@@ -268,12 +282,13 @@ def _children(node: dict, in_article: bool = False) -> list[tuple[str, dict]]:
             if name != "#" and (x["around"] > 0 or not is_aside(name, in_article))]
 
 
-def _own_size(node: dict) -> int:
-    return sum(x["size"] for group in node["groups"] for name, x in group["of"].items() if name == "#" and x["text"] is None)
+def _own_size(node: dict, pages: int) -> int:
+    return sum(x["size"] for group in node["groups"] for name, x in group["of"].items()
+               if name == "#" and (x["digest"] is None or 2 * x["pages"] <= pages))
 
 
-def _slot_size(node: dict) -> int:
-    return _own_size(node) + sum(_slot_size(x) for _, x in _children(node))
+def _slot_size(node: dict, pages: int) -> int:
+    return _own_size(node, pages) + sum(_slot_size(x, pages) for _, x in _children(node))
 
 
 def main_text(html: str | None, places: list[str] | None, frames: Container[str] = ()) -> str:

@@ -126,6 +126,16 @@ def test_article_split_over_sibling_blocks_stays_whole(spark):
     assert host_texts(spark, [page.format(n=n) for n in range(4)]) == [want.format(n=n) for n in range(4)]
 
 
+def test_pages_without_changing_text_stay_whole(spark):
+    page = "<body><div><h1>T</h1><p>One paragraph.</p></div>"
+    assert host_texts(spark, [page]) == ["T One paragraph."]
+    assert host_texts(spark, [page] * 3) == ["T One paragraph."] * 3
+    # The leads differ behind their fortieth character only.
+    lead = "<body><div><p>" + "Same start " * 5 + "{n}</p></div><section><p>Story {n}</p><p>End {n}</p></section>"
+    want = "Same start " * 5 + "{n} Story {n} End {n}"
+    assert host_texts(spark, [lead.format(n=n) for n in range(3)]) == [want.format(n=n) for n in range(3)]
+
+
 def test_archive_round_trip_over_small_ranges(spark, tmp_path):
     rng = random.Random(8)
     noise = ["".join(chr(rng.randrange(32, 3000)) for _ in range(rng.randrange(4000))) for _ in range(40)]
