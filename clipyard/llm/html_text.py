@@ -42,7 +42,7 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising",
                "consent", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 ARTICLE_WORDS = {"article", "articlebody", "main"}
-# Deeper elements count as part of the one around them.
+# Deeper elements count as part of the one around them, except articles and what looks aside: as many of those follow.
 DEPTH = 40
 # Most hosts whose places are sent to every executor.
 BROADCAST_HOSTS = 50_000
@@ -77,7 +77,7 @@ def page_texts(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
     Open elements are closed as browsers do: by their own end, by that of an
     element around them, or by a following block where a paragraph is open.
     """
-    tags, path = [], ()
+    tags, outer, path = [], [], ()
     for token in TOKEN.finditer(html):
         tag = (token["tag"] or "").lower()
         if not tag:
@@ -92,13 +92,18 @@ def page_texts(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield path, " "
         if token["end"]:
             if tag in tags:
-                del tags[len(tags) - 1 - tags[::-1].index(tag):]
-                path = path[:len(tags)]
+                at = len(tags) - 1 - tags[::-1].index(tag)
+                path = path[:outer[at]]
+                del tags[at:], outer[at:]
         elif tag not in VOID:
             while tags and (tags[-1] == "p" or tags[-1] in CLOSES.get(tag, ())):
                 tags.pop()
-            path = path[:len(tags)] + (label(tag, token["attributes"]),) * (len(tags) < DEPTH)
+                path = path[:outer.pop()]
             tags.append(tag)
+            outer.append(len(path))
+            name = label(tag, token["attributes"])
+            if len(path) < DEPTH or len(path) < 2 * DEPTH and name != path[-1] and (is_article(name) or is_aside(name, False)):
+                path += (name,)
 
 
 def wrapper_of(html: str) -> dict:

@@ -136,6 +136,12 @@ def test_pages_without_changing_text_stay_whole(spark):
     assert host_texts(spark, [lead.format(n=n) for n in range(3)]) == [want.format(n=n) for n in range(3)]
 
 
+def test_deep_elements_are_still_told_apart(spark):
+    parts = '<p>Story {n}</p><div class="ad">Buy {n}</div><form>Sign {n}</form><p>End {n}</p>'
+    for page in ("<body>" + "<div>" * 60 + parts, "<body>" + "<div>" * 60 + f"Beside {{n}}<article>{parts}</article>"):
+        assert host_texts(spark, [page.format(n=n) for n in range(3)]) == [f"Story {n} End {n}" for n in range(3)]
+
+
 def test_archive_round_trip_over_small_ranges(spark, tmp_path):
     rng = random.Random(8)
     noise = ["".join(chr(rng.randrange(32, 3000)) for _ in range(rng.randrange(4000))) for _ in range(40)]
