@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 c = F.col
 
-GRAM, WINDOW = 16, 48
+GRAM, WINDOW = 8, 8
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -46,6 +46,17 @@ def test_shared_passage_shares_a_kept_hash():
     assert kept[0] & kept[1]
 
 
+def test_short_texts_stay_alike_when_half_is_edited(spark):
+    rng = random.Random(3)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
+    rows = []
+    for n in range(32, 126):
+        whole = text(n)
+        rows.append((n, whole, whole[:n - n // 2] + text(n // 2), text(n)))
+    pairs = spark.createDataFrame(rows, "doc_id long, text string, edited_text string, next_text string")
+    assert winnowing.compare_versions(pairs).where("near_edited = 0").count() == 0
+
+
 def test_compare_versions_on_odd_rows(docs):
     pairs = docs.withColumn("edited_text", F.col("text")).withColumn("next_text", F.lit("something else, of some length"))
     rows = {r.doc_id: r for r in winnowing.compare_versions(pairs).collect()}
