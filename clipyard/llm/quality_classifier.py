@@ -1,14 +1,16 @@
 """Quality classifier trained from few labels by co-training two views of a document.
 
 One classifier reads the text, the other the metadata: source, language and
-length. In every round each labels unlabelled documents that it is sure about
-for the other. The calibrated answers of both are then added up to score every
+length. In every round each labels all unlabelled documents that it is sure
+about for the other; the cluster adds them up to sums of fixed size, from which
+both are fitted again. The calibrated answers of both are then added up to score every
 document.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,12 +19,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.llm.text_vectors import byte_pair_vector
+from clipyard.session import checkpointed
 
 c = F.col
 
 TEXT_BITS, METADATA_SLOTS = 8, 128
-# Rows the driver trains on, at most about: labelled ones, and as many unlabelled ones.
-TRAINING_ROWS = 5000
+# Labelled rows that the driver trains on, at most about.
+LABELLED_ROWS = 5000
+# Groups of tasks whose sums are added up on the cluster before the driver gets them.
+SUM_GROUPS = 64
 ROUNDS = 4
 # A view passes on a label when its calibrated probability is this near to 0 or 1.
 SURE = 0.98
@@ -90,60 +95,109 @@ class QualityModel:
         return _probability(self.text.log_odds(text) + self.metadata.log_odds(metadata) - self.prior)
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray) -> QualityModel:
-    """Train both views; ``labels`` holds 1, 0, or NaN for unlabelled rows.
+def co_train(views: list[np.ndarray], labels: np.ndarray, unlabelled_sums: Callable[[list[list[View]]], list[np.ndarray]]) -> QualityModel:
+    """Train both views on labelled rows (1 or 0) and on what they tell each other about the unlabelled ones.
 
-    A fifth of the labelled rows is held out to calibrate. Without labels of
-    both kinds every document gets the kind that there is, good if there is none.
+    ``unlabelled_sums`` gets the views of all rounds so far and returns the
+    ``label_sums`` of the unlabelled rows for each view. A fifth of the labelled
+    rows is held out to calibrate. Without labels of both kinds every document
+    gets the kind that there is, good if there is none.
     """
-    known = ~np.isnan(labels)
     good, bad = (labels == 1).sum(), (labels == 0).sum()
     if min(good, bad) < 5:
         return QualityModel(None, None, float(good - bad))
-    prior = float(np.log(good / bad))
-    held = known & (np.cumsum(known) % 5 == 0)
-    taught = [np.where(held, np.nan, labels) for _ in views]
-    for turn in range(ROUNDS):
-        trained = [_fit_view(x, y, labels, held) for x, y in zip(views, taught)]
-        if turn == ROUNDS - 1:
-            break
-        for view, x, other in zip(trained, views, taught[::-1]):
+    held = np.arange(1, len(labels) + 1) % 5 == 0
+    rounds = [[_calibrated(fit_logistic(x[~held], labels[~held]), x[held], labels[held]) for x in views]]
+    while len(rounds) < ROUNDS:
+        sums = [label_sums(x[~held], labels[~held]) + more for x, more in zip(views, unlabelled_sums(rounds))]
+        rounds.append([_calibrated(fit_sums(total), x[held], labels[held]) for total, x in zip(sums, views)])
+    return QualityModel(*rounds[-1], float(np.log(good / bad)))
+
+
+def _calibrated(weights: np.ndarray, x: np.ndarray, labels: np.ndarray) -> View:
+    raw = x @ weights[:-1] + weights[-1]
+    return View(weights, fit_logistic(raw[:, None].astype(np.float32), labels, penalty=1e-2))
+
+
+def passed_labels(rounds: list[list[View]], views: list[np.ndarray]) -> list[np.ndarray]:
+    """Labels that each view gets from the other, the latest that it was sure about; NaN if there is none."""
+    passed = [np.full(len(x), np.nan) for x in views]
+    for trained in rounds:
+        for view, x, other in zip(trained, views, passed[::-1]):
             chance = _probability(view.log_odds(x))
-            sure = ~known & (np.abs(chance - 0.5) > SURE - 0.5)
+            sure = np.abs(chance - 0.5) > SURE - 0.5
             other[sure] = chance[sure] > 0.5
-    return QualityModel(*trained, prior)
+    return passed
+
 
+def label_sums(x: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Products of all columns, a constant and the label as 1 or -1, summed over the rows that have a label."""
+    known = ~np.isnan(labels)
+    rows = np.c_[x[known], np.ones(known.sum()), 2 * labels[known] - 1].astype(np.float32)
+    return (rows.T @ rows).astype(float)
 
-def _fit_view(x: np.ndarray, y: np.ndarray, labels: np.ndarray, held: np.ndarray) -> View:
-    rows = ~np.isnan(y)
-    weights = fit_logistic(x[rows], y[rows])
-    raw = x[held] @ weights[:-1] + weights[-1]
-    return View(weights, fit_logistic(raw[:, None].astype(np.float32), labels[held], penalty=1e-2))
 
+def fit_sums(sums: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+    """Weights as after the first Newton step of a logistic regression, the constant last: a least-squares fit."""
+    sums = sums / sums[-2, -2]
+    return np.linalg.solve(sums[:-1, :-1] / 4 + penalty * np.eye(len(sums) - 1), sums[:-1, -1] / 2).astype(np.float32)
 
-def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Co-train on a bounded sample of ``docs``, chosen by a hash of the ids.
+
+def train(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> QualityModel:
+    """Co-train on all of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; NULL rows are ignored).
+    Of the labelled documents about ``labelled_rows`` at most, chosen by a hash of
+    the ids, are used with their label; the others count as unlabelled.
     """
     labels = labels.where(c("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("known_quality"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    some = labels.where(chance < TRAINING_ROWS / max(1, labels.count()))
-    unlabelled = chance >= 1 - TRAINING_ROWS / max(1, docs.count())
-    rows = (docs.select("doc_id", *COLUMNS).join(F.broadcast(some), "doc_id", "left")
-            .where(c("known_quality").isNotNull() | unlabelled))
+    some = labels.where(chance < labelled_rows / max(1, labels.count()))
+    rows = docs.select("doc_id", *COLUMNS).join(F.broadcast(some), "doc_id", "left")
 
-    def vectors(batches):
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = batch.to_pydict()
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "quality": batch["known_quality"].cast(pa.float64()),
-                "text": pa.array([text_view(x) for x in own["text"]], pa.list_(pa.float32())),
-                "metadata": pa.array([metadata_view(*x) for x in zip(own["lang"], own["source"], own["n_chars"])], pa.list_(pa.float32()))})
+                "text": pa.array([text_view(x).astype(np.float32).tobytes() for x in own["text"]], pa.binary()),
+                "metadata": pa.array([metadata_view(*x).tobytes() for x in zip(own["lang"], own["source"], own["n_chars"])], pa.binary())})
+
+    found = checkpointed(rows.mapInArrow(vectors, "doc_id long, quality double, text binary, metadata binary"))
+    known = found.where(c("quality").isNotNull()).toArrow().sort_by("doc_id")
+    unlabelled = found.where(c("quality").isNull()).select("text", "metadata")
+    return co_train(_matrices(known), known["quality"].to_numpy().astype(float), lambda rounds: _cluster_sums(unlabelled, rounds))
+
 
-    found = rows.mapInArrow(vectors, "doc_id long, quality double, text array<float>, metadata array<float>").toArrow().sort_by("doc_id")
-    stack = lambda name: found[name].combine_chunks().flatten().to_numpy().reshape(len(found), -1) if len(found) else np.empty((0, 1))
-    return co_train([stack("text"), stack("metadata")], found["quality"].to_numpy().astype(float))
+def _matrices(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(rows[name].to_pylist()), np.float32).reshape(len(rows[name]), -1) if len(rows[name]) else np.empty((0, 1), np.float32)
+            for name in ("text", "metadata")]
+
+
+def _cluster_sums(unlabelled: DataFrame, rounds: list[list[View]]) -> list[np.ndarray]:
+    """The ``label_sums`` of all unlabelled documents for both views, added up in tasks, then in groups of tasks."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [0, 0]
+        for batch in batches:
+            if len(batch["text"]):
+                views = _matrices(batch)
+                totals = [total + label_sums(x, y) for total, x, y in zip(totals, views, passed_labels(rounds, views))]
+        if not np.isscalar(totals[0]):
+            yield pa.RecordBatch.from_pydict({"text": [totals[0].tobytes()], "metadata": [totals[1].tobytes()]})
+
+    def total(table: pa.Table, name: str) -> np.ndarray | int:
+        # In the order of the tasks, so that every run rounds alike.
+        return sum(np.frombuffer(x) for x in table.sort_by("task")[name].to_pylist())
+
+    def merge(table: pa.Table) -> pa.Table:
+        return pa.table({"task": pa.array([min(table["task"].to_pylist())], pa.int32()),
+                         "text": [total(table, "text").tobytes()], "metadata": [total(table, "metadata").tobytes()]})
+
+    parts = unlabelled.mapInArrow(add, "text binary, metadata binary").withColumn("task", F.spark_partition_id())
+    merged = parts.groupBy((c("task") % SUM_GROUPS).alias("part")).applyInArrow(
+        lambda key, table: merge(table), "task int, text binary, metadata binary").toArrow()
+    sums = [total(merged, name) for name in ("text", "metadata")]
+    return [x if np.isscalar(x) else x.reshape(int(len(x) ** 0.5), -1) for x in sums]
 
 
 def quality_score(model: QualityModel, text: Column | str = "text", lang: Column | str = "lang",

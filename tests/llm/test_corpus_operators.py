@@ -85,6 +85,20 @@ def test_classifier_on_held_out_labels(spark):
     assert df.select(quality_classifier.quality_score(nothing).alias("p")).agg(F.min("p")).first()[0] == 1.0
 
 
+def test_classifier_learns_from_every_unlabelled_document(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(3000):
+        source = "rare" if i % 150 == 149 else rng.choice(["s1", "s2"])
+        good = source != "rare" and rng.random() < (0.9 if source == "s1" else 0.5)
+        words = ["".join(rng.choice("abcdeinorst") for _ in range(5)) + ("" if good else "***") for _ in range(20)]
+        rows.append((i, " ".join(words), "en", source, 120, int(good)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, quality int")
+    model = quality_classifier.train(df, df.where("source != 'rare'").select("doc_id", "quality"), labelled_rows=200)
+    rare, usual = (model.metadata.log_odds(quality_classifier.metadata_view("en", x, 120)) for x in ("rare", "s2"))
+    assert rare < usual - 1
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T {n}</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/">Home {n}</a><li>About</ul></nav><div class="ad">Buy {n}</div>{open}<h1>Title&nbsp;{n}</h1><p><b>First</b>
   part {n} &amp; more<br><p>Second &lt;b&gt; x<sub>2</sub></p><form><input>Sign {n}</form><div class="comments"><p>Nice {n}</div>{close}
