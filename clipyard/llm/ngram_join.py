@@ -40,32 +40,33 @@ def gram_codes(text: str | None, size: int) -> np.ndarray:
 def first_grams(n: int, least: int) -> tuple[int, int, int]:
     """How many of a set's n first n-grams, in any order common to all sets, matter to find sets that are alike.
 
-    At most ``prefix - 1`` n-grams of a set are missing in a set like it. If
-    ``prefix`` of its first ``early`` ones are in no other set's ``head``, then
-    nothing is like it: one of them would have to be in the other set, and at
-    most as much further back as that set has n-grams of its own.
+    A set like it lacks fewer than ``prefix`` of its n-grams, so their first
+    ``prefix`` n-grams have one in common, and each further one in both heads
+    adds another. If ``own`` of a set's first ``head`` n-grams are in no other
+    head, too few are left in common and nothing is like it.
     """
     prefix = lambda m: m - -(-least * m // 100) + 1
-    early = lambda m: prefix(m) * 3 // 2
-    return prefix(n), early(n), early(n * 100 // least) + prefix(n) - 1
+    further = lambda m: min(prefix(m), m - prefix(m))
+    head = prefix(n) + further(n)
+    return prefix(n), head, head - further(-(-least * n // 100))
 
 
 def gram_set(text: Column | str, size: int, least: int, whole: bool) -> Column:
-    """A text's set as ``struct<n_shingles, prefix, early, code, grams>``: all n-grams, or those of its head only."""
+    """A text's set as ``struct<n_shingles, prefix, own, code, grams>``: all n-grams, or those of its head only."""
 
-    @F.arrow_udf("struct<n_shingles: bigint, prefix: bigint, early: bigint, code: bigint, grams: array<bigint>>")
+    @F.arrow_udf("struct<n_shingles: bigint, prefix: bigint, own: bigint, code: bigint, grams: array<bigint>>")
     def read(texts: pa.Array) -> pa.Array:
         from xxhash import xxh3_64_intdigest
         rows, grams = [], []
         for text in texts:
             codes = gram_codes(text.as_py(), size)
-            prefix, early, head = first_grams(len(codes), least)
-            rows.append((len(codes), prefix, early, xxh3_64_intdigest(codes.tobytes()) - (1 << 63)))
+            prefix, head, own = first_grams(len(codes), least)
+            rows.append((len(codes), prefix, own, xxh3_64_intdigest(codes.tobytes()) - (1 << 63)))
             grams.append(codes if whole else codes[:head])
         offsets = np.cumsum([0] + [len(g) for g in grams])
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(grams + [np.empty(0, np.int64)])))
         numbers = np.array(rows, np.int64).reshape(-1, 4)
-        return pa.StructArray.from_arrays([*map(pa.array, numbers.T.copy()), lists], ["n_shingles", "prefix", "early", "code", "grams"])
+        return pa.StructArray.from_arrays([*map(pa.array, numbers.T.copy()), lists], ["n_shingles", "prefix", "own", "code", "grams"])
 
     return read(text)
 
@@ -149,11 +150,11 @@ def alike_documents(docs: DataFrame, size: int = 3, least: int = 90) -> DataFram
     docs = docs.select("doc_id", "text")
     heads = checkpointed(docs.select("doc_id", gram_set("text", size, least, False).alias("s")).select("doc_id", "s.*"))
     some = heads.where(c("n_shingles") > 0)
-    sets = some.groupBy("code").agg(F.min("doc_id").alias("first_id"), F.max("prefix").alias("prefix"))
-    own_grams = (some.select("code", "early", F.posexplode("grams").alias("place", "gram"))
-                 .groupBy("gram").agg(F.min("code").alias("code"), F.max("code").alias("last"), F.max(c("place") < c("early")).alias("early"))
-                 .where((c("code") == c("last")) & c("early")).groupBy("code").agg(F.count("*").alias("own")))
-    left = checkpointed(sets.join(own_grams, "code", "left").where(F.coalesce("own", F.lit(0)) < c("prefix")).select("code", "first_id"))
+    sets = some.groupBy("code").agg(F.min("doc_id").alias("first_id"), F.max("own").alias("enough"))
+    own = (some.select("code", F.explode("grams").alias("gram"))
+           .groupBy("gram").agg(F.min("code").alias("code"), F.max("code").alias("last")).where(c("code") == c("last"))
+           .groupBy("code").agg(F.count("*").alias("own")))
+    left = checkpointed(sets.join(own, "code", "left").where(F.coalesce("own", F.lit(0)) < c("enough")).select("code", "first_id"))
     wanted = F.broadcast(left) if left.count() <= BROADCAST_ROWS else left
     texts = docs.join(wanted, c("doc_id") == c("first_id"))
     whole = texts.select("first_id", c("code").alias("wanted"), gram_set("text", size, least, True).alias("s")).select("first_id", "wanted", "s.*")

@@ -62,9 +62,9 @@ def test_lone_sets_are_like_nothing():
         a = set(rng.sample(range(10**6), n))
         b = set(rng.sample(sorted(a), n - rng.randrange(min(n, n // 9 + 2)))) | set(rng.sample(range(10**6), rng.randrange(n // 9 + 2)))
         if 100 * len(a & b) >= 90 * len(a | b):
-            prefix, early, _ = nj.first_grams(len(a), 90)
-            head = set(sorted(b)[:nj.first_grams(len(b), 90)[2]])
-            assert len([x for x in sorted(a)[:early] if x not in head]) < prefix
+            _, head, own = nj.first_grams(len(a), 90)
+            other = set(sorted(b)[:nj.first_grams(len(b), 90)[1]])
+            assert len([x for x in sorted(a)[:head] if x not in other]) < own
 
 
 def test_fragments_sum_to_the_whole_overlap():
