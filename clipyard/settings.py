@@ -32,6 +32,8 @@ class Settings:
     crop_width_share: float = 0.74
     crop_aspect: float = 0.8
     crop_top_bias: float = 0.18
+    # Longer side of an image converted from HEIC.
+    converted_side: int = 2400
     # Quality warnings: clip length bounds, smallest portrait, widest portrait.
     min_clip_seconds: float = 3.0
     max_clip_seconds: float = 30.0
