@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipyard.functions.paths import extension, non_empty
@@ -314,18 +314,12 @@ def warning_messages(codes, duration) -> "F.Column":
     return F.transform(codes, lambda code: F.coalesce(*[F.when(code == k, v) for k, v in text.items()]))
 
 
-def preflight_record_build(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The nested preflight record of every accepted job: inputs, plans, probes and warnings.
-
-    Prepared media are predicted (no transcoding happens here): the image is
-    the crop box when cropping is on, the video keeps the source size and
-    lasts the planned window; ``prepared_is_measured`` says so.
-    """
-    planned = planned_jobs(spark, root, settings).where(c("accepted"))
+def preflight_record(settings: Settings = DEFAULT_SETTINGS) -> Column:
+    """The nested preflight record of a planned, accepted job: inputs, plans, probes and warnings."""
     prepared_image = F.concat(c("run_folder"), F.lit("/prepared-image.jpg"))
     prepared_video = F.concat(c("run_folder"), F.lit("/prepared-video.mp4"))
     normalized = F.when(c("needs_conversion"), F.concat(c("run_folder"), F.lit("/normalized-image.png"))).otherwise(c("image"))
-    record = F.struct(
+    return F.struct(
         c("submitted_at").alias("createdAt"),
         c("video").alias("sourceVideo"), c("image").alias("sourceImage"),
         prepared_image.alias("preparedImage"), prepared_video.alias("preparedVideo"),
@@ -350,8 +344,21 @@ def preflight_record_build(spark: SparkSession, root: str, settings: Settings =
                      c("vp.frame_rate").alias("frameRate")).alias("prepared")).alias("video"),
         warning_messages(c("warning_codes"), c("trim.prepared_duration_seconds")).alias("warnings"),
     )
-    return planned.select(
+
+
+def record_text(record: Column) -> Column:
+    """A preflight record as JSON, null members kept."""
+    return F.to_json(record, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"})
+
+
+def preflight_record_build(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The preflight record of every accepted job, as a struct and as JSON.
+
+    Prepared media are predicted (no transcoding happens here): the image is
+    the crop box when cropping is on, the video keeps the source size and
+    lasts the planned window; ``prepared_is_measured`` says so.
+    """
+    return planned_jobs(spark, root, settings).where(c("accepted")).select(
         "job_id", "run_id", "run_folder", "collision", F.to_date("submitted_at").alias("run_date"),
-        record.alias("record"), c("warning_codes"), F.lit(False).alias("prepared_is_measured"),
-    ).withColumn("record_json", F.to_json(c("record"), {"ignoreNullFields": "false",
-                                                        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"}))
+        preflight_record(settings).alias("record"), c("warning_codes"), F.lit(False).alias("prepared_is_measured"),
+    ).withColumn("record_json", record_text(c("record")))
