@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clipyard.functions.numbers import parse_option_number
 from clipyard.functions.paths import last_segment, non_empty, resolve_path
+from clipyard.operators.skew import heavy_values, spread_join
 from clipyard.settings import DEFAULT_SETTINGS, Settings
 
 RUN_STAMP_FORMAT = "yyyy-MM-dd'T'HH-mm-ss-SSS'Z'"
@@ -17,9 +18,14 @@ def distinct_jobs(jobs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
 
     Rows equal in ``job_id`` are copies, so any one of them stands for the job.
     """
-    base = settings.lake_root
     # Copies are whole-row equal, so a hash aggregate on every column removes them.
-    return (jobs.distinct()
+    return with_options(jobs.distinct(), settings)
+
+
+def with_options(jobs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add resolved paths, parsed options and plain flags."""
+    base = settings.lake_root
+    return (jobs
             .withColumn("video", resolve_path(F.col("video_path"), base))
             .withColumn("image", resolve_path(F.col("image_path"), base))
             .withColumn("start_opt", parse_option_number(F.col("start")))
@@ -53,27 +59,33 @@ def with_run_ids(jobs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
                         .otherwise(F.concat(F.lit(settings.runs_root.rstrip("/") + "/"), F.col("run_id")))))
 
 
-def folder_collisions(jobs_with_ids: DataFrame) -> DataFrame:
-    """Run folders claimed by two or more distinct jobs.
+def heavy_keys(jobs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> dict[str, dict]:
+    """Videos, images and run folders that a large share of some raw jobs names."""
+    return heavy_values(with_run_ids(with_options(jobs, settings), settings), ["video", "image", "run_folder"])
 
-    A partial aggregation per folder, so a folder shared by a huge number of
-    jobs is combined map-side; the result only holds shared folders and is
-    usually small enough for AQE to broadcast when it is joined back.
+
+def folder_collisions(jobs_with_ids: DataFrame, heavy: dict | None = None) -> DataFrame:
+    """Run folders claimed by two or more distinct jobs, with the ids of those jobs.
+
+    Folders are counted first, so only the jobs of shared folders are gathered.
     """
-    return (jobs_with_ids.groupBy("run_folder")
+    return (with_collisions(jobs_with_ids, heavy).where(F.col("collision")).groupBy("run_folder")
             .agg(F.count("*").alias("jobs"),
                  F.sort_array(F.collect_list("job_id")).alias("job_ids"),
                  F.min("submitted_at").alias("first_submitted_at"),
                  F.max("submitted_at").alias("last_submitted_at"),
-                 F.max(non_empty(F.col("output_dir"))).alias("custom"))
-            .where(F.col("jobs") > 1))
+                 F.max(non_empty(F.col("output_dir"))).alias("custom")))
 
 
-def with_collisions(jobs_with_ids: DataFrame) -> DataFrame:
-    """Add ``collision``: another distinct job writes into the same run folder."""
+def with_collisions(jobs_with_ids: DataFrame, heavy: dict | None = None) -> DataFrame:
+    """Add ``collision``: another distinct job writes into the same run folder.
+
+    The count per folder combines before its shuffle; folders in ``heavy`` (see
+    :func:`heavy_keys`) are joined back in several tasks.
+    """
     shared = (jobs_with_ids.groupBy("run_folder").agg(F.count("*").alias("n"))
               .where(F.col("n") > 1).select("run_folder", F.lit(True).alias("collision")))
-    return (jobs_with_ids.join(shared, "run_folder", "left")
+    return (spread_join(jobs_with_ids, shared, "run_folder", (heavy or {}).get("run_folder", {}), "job_id")
             .withColumn("collision", F.coalesce(F.col("collision"), F.lit(False))))
 
 
@@ -95,14 +107,14 @@ def role_facts(media_files: DataFrame | None = None, probes: DataFrame | None =
     return union.groupBy("path").agg(*aggs).where(F.col("path") != "")
 
 
-def attach_role(jobs: DataFrame, facts: DataFrame, role: str) -> DataFrame:
+def attach_role(jobs: DataFrame, facts: DataFrame, role: str, heavy: dict | None = None) -> DataFrame:
     """Left-join jobs to the facts of their ``role`` path (``video`` or ``image``).
 
-    An equi-join on the resolved path; NULL and '' paths match nothing. A
-    popular reference video makes the video-side join skewed, which AQE's
-    skew-join handling splits into several tasks.
+    An equi-join on the resolved path; NULL and '' paths match nothing. Jobs of
+    the paths in ``heavy`` (see :func:`heavy_keys`), such as a popular reference
+    video or the missing path, are spread over several tasks.
     """
     renamed = facts.withColumnRenamed("path", role)
     if "exists" in facts.columns:
         renamed = renamed.withColumnRenamed("exists", f"{role}_exists")
-    return jobs.join(renamed, role, "left")
+    return spread_join(jobs, renamed, role, (heavy or {}).get(role, {}), "job_id")

@@ -113,7 +113,8 @@ def current_outcomes(classified: DataFrame) -> DataFrame:
 
 def retry_history(classified: DataFrame) -> DataFrame:
     """Per run: its attempts' outcomes in order, the final one and the time to first success."""
-    item = F.struct(*attempt_order(), c("ended_at"), c("outcome"), c("task_id"), c("error"), c("task"))
+    # Attempts that tie on the order have one outcome, so their place among each other makes no difference.
+    item = F.struct(*attempt_order(), c("ended_at"), c("outcome"))
     grouped = classified.groupBy("run_id").agg(
         F.array_sort(F.collect_list(item)).alias("seq"), F.min("started_at").alias("first_started_at"))
     first_success = F.get(F.filter(c("seq"), lambda x: x["outcome"] == "succeeded"), 0)

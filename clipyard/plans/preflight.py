@@ -9,7 +9,6 @@ from clipyard.functions.paths import extension, non_empty
 from clipyard.operators import jobs as J
 from clipyard.operators import planning as P
 from clipyard.operators.requests import request_json
-from clipyard.session import checkpointed
 from clipyard.settings import DEFAULT_SETTINGS, Settings
 from clipyard.sources.probes import image_probe_table, video_probe_table
 from clipyard.sources.tables import Tables
@@ -28,17 +27,19 @@ def planned_jobs(spark: SparkSession, root: str, settings: Settings = DEFAULT_SE
     Collisions are counted on the light job rows, before the media joins.
     """
     t = Tables(spark, root)
-    jobs = J.with_run_ids(J.distinct_jobs(t.jobs if jobs is None else jobs, settings), settings)
+    raw = t.jobs if jobs is None else jobs
+    heavy = J.heavy_keys(raw, settings)
+    jobs = J.with_run_ids(J.distinct_jobs(raw, settings), settings)
     if collisions:
-        jobs = J.with_collisions(jobs)
+        jobs = J.with_collisions(jobs, heavy)
     if facts is None:
         facts = build_facts(spark, root, media, videos, images)
     video_facts, image_facts = facts
     joined = jobs
     if video_facts is not None:
-        joined = J.attach_role(joined, video_facts, "video")
+        joined = J.attach_role(joined, video_facts, "video", heavy)
     if image_facts is not None:
-        joined = J.attach_role(joined, image_facts, "image")
+        joined = J.attach_role(joined, image_facts, "image", heavy)
     for col in ("video_exists", "image_exists"):
         if col not in joined.columns:
             joined = joined.withColumn(col, F.lit(None).cast("boolean"))
@@ -51,19 +52,14 @@ def planned_jobs(spark: SparkSession, root: str, settings: Settings = DEFAULT_SE
 
 def build_facts(spark: SparkSession, root: str, media: bool = True, videos: bool = True,
                 images: bool = True) -> tuple:
-    """(video facts, image facts): per media path, existence and latest probe of that kind.
-
-    Video facts are checkpointed: over stored facts, adaptive execution splits
-    the jobs of a heavily used video in the join, which it does not do over an
-    aggregation in the same query.
-    """
+    """(video facts, image facts): per media path, existence and latest probe of that kind."""
     t = Tables(spark, root)
     files = t.media_files if media else None
     video = J.role_facts(files, video_probe_table(t.video_reports) if videos else None, "vp") \
         if (media or videos) else None
     image = J.role_facts(files, image_probe_table(t.image_reports) if images else None, "ip") \
         if (media or images) else None
-    return checkpointed(video) if video else None, image
+    return video, image
 
 
 def job_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -75,14 +71,14 @@ def run_id_assignment(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct job's run id and folder, and whether another job shares that folder."""
     t = Tables(spark, root)
     jobs = J.with_run_ids(J.distinct_jobs(t.jobs))
-    return J.with_collisions(jobs).select("job_id", "run_id", "run_folder", "collision")
+    return J.with_collisions(jobs, J.heavy_keys(t.jobs)).select("job_id", "run_id", "run_folder", "collision")
 
 
 def run_folder_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Run folders that two or more distinct jobs would write into."""
     t = Tables(spark, root)
     jobs = J.with_run_ids(J.distinct_jobs(t.jobs))
-    return J.folder_collisions(jobs).select("run_folder", "jobs", "job_ids", "first_submitted_at",
+    return J.folder_collisions(jobs, J.heavy_keys(t.jobs)).select("run_folder", "jobs", "job_ids", "first_submitted_at",
                                             "last_submitted_at", "custom")
 
 
