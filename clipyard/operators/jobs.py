@@ -18,22 +18,13 @@ def distinct_jobs(jobs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
 
     Rows equal in ``job_id`` are copies, so any one of them stands for the job.
     """
-    # Copies are whole-row equal, so a hash aggregate on every column removes them.
-    return with_options(jobs.distinct(), settings)
-
-
-def with_options(jobs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add resolved paths, parsed options and plain flags."""
     base = settings.lake_root
-    return (jobs
-            .withColumn("video", resolve_path(F.col("video_path"), base))
-            .withColumn("image", resolve_path(F.col("image_path"), base))
-            .withColumn("start_opt", parse_option_number(F.col("start")))
-            .withColumn("duration_opt", parse_option_number(F.col("duration")))
-            .withColumn("timeout_opt", parse_option_number(F.col("timeout_minutes")))
-            .withColumn("preflight_only", F.coalesce(F.col("preflight_only"), F.lit(False)))
-            .withColumn("no_auto_crop", F.coalesce(F.col("no_auto_crop"), F.lit(False)))
-            .withColumn("no_auto_trim", F.coalesce(F.col("no_auto_trim"), F.lit(False))))
+    # Copies are whole-row equal, so a hash aggregate on every column removes them.
+    flags = {name: F.coalesce(F.col(name), F.lit(False)) for name in ("preflight_only", "no_auto_crop", "no_auto_trim")}
+    return jobs.distinct().withColumns({
+        "video": resolve_path(F.col("video_path"), base), "image": resolve_path(F.col("image_path"), base),
+        "start_opt": parse_option_number(F.col("start")), "duration_opt": parse_option_number(F.col("duration")),
+        "timeout_opt": parse_option_number(F.col("timeout_minutes")), **flags})
 
 
 def run_slug(label: Column) -> Column:
@@ -60,8 +51,19 @@ def with_run_ids(jobs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
 
 
 def heavy_keys(jobs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> dict[str, dict]:
-    """Videos, images and run folders that a large share of some raw jobs names."""
-    return heavy_values(with_run_ids(with_options(jobs, settings), settings), ["video", "image", "run_folder"])
+    """Videos, images and custom run folders that a large share of some raw jobs names.
+
+    Paths are counted as written; only the heavy ones are resolved.
+    """
+    found = heavy_values(jobs, ["video_path", "image_path", "output_dir"])
+    written = [(role, path, tasks) for role, values in zip(("video", "image", "run_folder"), found.values())
+               for path, tasks in values.items() if path or role != "run_folder"]
+    resolved = jobs.sparkSession.createDataFrame(written, "role string, path string, tasks int").select(
+        "role", resolve_path(F.col("path"), settings.lake_root).alias("path"), "tasks")
+    heavy = {"video": {}, "image": {}, "run_folder": {}}
+    for role, path, tasks in resolved.collect():
+        heavy[role][path] = heavy[role].get(path, 0) + tasks
+    return heavy
 
 
 def folder_collisions(jobs_with_ids: DataFrame, heavy: dict | None = None) -> DataFrame:

@@ -138,20 +138,15 @@ def plan_jobs(jobs: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFra
     """
     c = F.col
     v_ok = F.coalesce(c("vp.ok"), F.lit(False))
-    planned = (with_portrait_crop(jobs.withColumn("image_width", c("ip.width")).withColumn("image_height", c("ip.height")),
-                                  "image_width", "image_height", "crop", settings)
-               .withColumn("trim", trim_window(c("start_opt.value"), c("duration_opt.value"),
-                                               F.when(v_ok, c("vp.duration")), c("no_auto_trim"), settings))
-               .withColumn("choice", choose_ratio(c("ratio"), c("vp.width"), c("vp.height"), settings))
-               .withColumn("reject_reason", reject_reason())
-               .withColumn("accepted", c("reject_reason").isNull())
-               .withColumn("auto_crop_applied", ~c("no_auto_crop"))
-               .withColumn("needs_conversion", needs_conversion(c("image"))))
-    planned = (planned
-               .withColumn("prepared_image_width", F.when(c("auto_crop_applied"), c("crop.crop_width")).otherwise(c("ip.width")))
-               .withColumn("prepared_image_height", F.when(c("auto_crop_applied"), c("crop.crop_height")).otherwise(c("ip.height")))
-               .withColumn("prepared_video_width", c("vp.width"))
-               .withColumn("prepared_video_height", c("vp.height")))
+    sized = jobs.withColumns({
+        "image_width": c("ip.width"), "image_height": c("ip.height"), "auto_crop_applied": ~c("no_auto_crop"),
+        "needs_conversion": needs_conversion(c("image")), "choice": choose_ratio(c("ratio"), c("vp.width"), c("vp.height"), settings),
+        "trim": trim_window(c("start_opt.value"), c("duration_opt.value"), F.when(v_ok, c("vp.duration")), c("no_auto_trim"), settings)})
+    planned = with_portrait_crop(sized, "image_width", "image_height", "crop", settings).withColumn("reject_reason", reject_reason())
+    cropped = lambda side: F.when(c("auto_crop_applied"), c(f"crop.crop_{side}")).otherwise(c(f"ip.{side}"))
+    planned = planned.withColumns({
+        "accepted": c("reject_reason").isNull(), "prepared_image_width": cropped("width"), "prepared_image_height": cropped("height"),
+        "prepared_video_width": c("vp.width"), "prepared_video_height": c("vp.height")})
     return planned.withColumn("warning_codes", warning_codes(
         c("trim.prepared_duration_seconds"), c("prepared_video_width"), c("prepared_video_height"),
         c("prepared_image_width"), c("prepared_image_height"), settings))
