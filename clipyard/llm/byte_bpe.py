@@ -86,13 +86,16 @@ class BpeTransducer:
         """Run the automaton over one piece; long pieces give out their final tokens on the way."""
         done, steps, state = [], [], self._start
         for begin in range(0, len(data), 1024):
+            waiting = len(steps)
             for byte in data[begin:begin + 1024]:
                 step = state.get(byte) or self._step(state, byte)
                 steps.append(step)
                 state = step[0]
-            final = next((i for i in range(len(steps), 0, -1) if steps[i - 1][3]), 0)
-            done += self._settle(steps[:final])
-            steps = steps[final:]
+            # None of the waiting steps is final, so only new ones are looked at.
+            final = next((i for i in range(len(steps), waiting, -1) if steps[i - 1][3]), 0)
+            if final:
+                done += self._settle(steps[:final])
+                steps = steps[final:]
         return done + self._settle(steps)
 
     @staticmethod

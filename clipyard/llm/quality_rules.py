@@ -1,7 +1,8 @@
 """Quality rules combined by weak supervision.
 
 Every rule looks at one statistic of a document and votes good or bad, or
-abstains. How often each rule is right is estimated without labels, by
+abstains where the value is ordinary. How often each rule casts which vote on
+good and on bad documents is estimated without labels, by
 expectation-maximisation over the votes of the whole corpus. A document's
 chance to be good, given all votes and their rules' accuracies, decides.
 """
@@ -20,16 +21,18 @@ from clipyard.session import checkpointed
 c = F.col
 
 SPACES = " \t\n\x0b\f\r"
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_exclamations")
+# Characters that close a sentence or a quotation, in the scripts that have their own.
+SENTENCE_END = "[.!?\"'”»…):;。！？」।؟]"
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_closed_lines", "n_exclamations")
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Votes good up to one value of a share, bad from another on; between them it abstains."""
+    """Votes bad from one value of a share on and, if there is such evidence, good up to another; otherwise it abstains."""
     name: str
     share: Column
-    good_to: float
     bad_from: float
+    good_to: float = -1.0
 
     def vote(self) -> Column:
         """1 good, -1 bad, 0 no vote; a share of nothing (NULL) gives no vote."""
@@ -37,12 +40,13 @@ class Rule:
 
 
 def _rules() -> list[Rule]:
-    words = F.nullif(c("n_words"), F.lit(0))
-    return [Rule("symbols", c("n_symbols") / words, 0.05, 0.2),
-            Rule("repeated_words", c("n_repeat_words") / words, 0.15, 0.35),
-            Rule("repeated_lines", c("n_dup_lines") / F.nullif(c("n_lines"), F.lit(0)), 0.1, 0.3),
-            Rule("word_length", F.abs(c("word_chars") / words - 6), 3.5, 6.0),
-            Rule("exclamations", c("n_exclamations") / words, 0.05, 0.3)]
+    words, lines = F.nullif(c("n_words"), F.lit(0)), F.nullif(c("n_lines"), F.lit(0))
+    return [Rule("symbols", c("n_symbols") / words, 0.2),
+            Rule("open_lines", 1 - c("n_closed_lines") / lines, 0.5, 0.0),
+            Rule("repeated_words", c("n_repeat_words") / words, 0.35),
+            Rule("repeated_lines", c("n_dup_lines") / lines, 0.3),
+            Rule("word_length", F.abs(c("word_chars") / words - 6), 6.0),
+            Rule("exclamations", c("n_exclamations") / words, 0.3)]
 
 
 def rule_statistics(docs: DataFrame) -> DataFrame:
@@ -73,6 +77,7 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     sums = starts.select(
         "doc_id", *[c(x).cast("bigint") for x in ("n_words", "word_chars", "n_symbols", "n_exclamations")],
         F.size("lines").cast("bigint").alias("n_lines"),
+        F.size(F.filter("lines", lambda x: F.rlike(F.right(F.rtrim(x), F.lit(1)), F.lit(SENTENCE_END)))).cast("bigint").alias("n_closed_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("bigint").alias("n_repeat_words"))
     return sums.select("doc_id", *STATISTICS,
@@ -82,37 +87,50 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RuleModel:
-    """Log-odds of a good document, and the weight of each rule's vote."""
+    """Log-odds of a good document, and what each rule's vote (bad, none, good) adds to them.
+
+    That a rule abstains helps to tell which votes go together, but is no
+    evidence against a single document, so verdicts leave it out.
+    """
     prior: float
-    weights: list[float]
+    weights: list[list[float]]
+
+    def log_odds(self, votes: list[int]) -> float:
+        return self.prior + sum(w[v + 1] for w, v in zip(self.weights, votes))
 
     def posterior(self) -> Column:
         """Chance to be good, from the column ``votes``."""
-        total = reduce(lambda a, b: a + b, [F.lit(w) * F.get("votes", F.lit(i)) for i, w in enumerate(self.weights)], F.lit(self.prior))
-        return 1 / (1 + F.exp(-total))
+        added = [F.when(F.get("votes", F.lit(i)) < 0, w[0]).when(F.get("votes", F.lit(i)) > 0, w[2]).otherwise(0.0) for i, w in enumerate(self.weights)]
+        return 1 / (1 + F.exp(-reduce(lambda a, b: a + b, added, F.lit(self.prior))))
 
 
-def estimate_accuracies(statistics: DataFrame, rounds: int = 50) -> RuleModel:
-    """Estimate how often each rule is right when it votes, and the share of good documents.
+def estimate_accuracies(statistics: DataFrame, rounds: int = 200) -> RuleModel:
+    """Estimate how likely each rule votes bad, abstains or votes good on good and on bad documents, and the share of good ones.
 
     Documents that fail the base checks take no part. Only the number of
     documents for each combination of votes leaves the cluster, at most 3 to
-    the number of rules. Accuracies stay between 0.6 and 0.99 and the share
-    between 0.05 and 0.95, so that votes keep their meaning; an empty corpus
-    gives the starting values.
+    the number of rules. A bad vote never speaks for a document nor a good vote
+    against it, and the share of good documents stays from 0.5 to 0.99, so that
+    votes keep their meaning; an empty corpus gives the starting values.
     """
     patterns = [(r.votes, r.n) for r in statistics.where(~c("base_failed")).groupBy("votes").agg(F.count("*").alias("n")).collect()]
-    right, share = [0.8] * len(_rules()), 0.5
-    for _ in range(rounds):
-        model = RuleModel(log(share / (1 - share)), [log(a / (1 - a)) for a in right])
-        chances = [1 / (1 + exp(-model.prior - sum(w * v for w, v in zip(model.weights, votes)))) for votes, _ in patterns]
-        documents = sum(n for _, n in patterns)
-        share = min(0.95, max(0.05, sum(n * p for (_, n), p in zip(patterns, chances)) / documents)) if documents else share
-        for i in range(len(right)):
-            cast = [(n, p if votes[i] > 0 else 1 - p) for (votes, n), p in zip(patterns, chances) if votes[i]]
-            if cast:
-                right[i] = min(0.99, max(0.6, sum(n * p for n, p in cast) / sum(n for n, _ in cast)))
-    return RuleModel(log(share / (1 - share)), [log(a / (1 - a)) for a in right])
+    # Chances of the votes bad, none and good: on bad documents, then on good ones.
+    start = [0.5, 0.4, 0.1], [0.05, 0.45, 0.5]
+    model = _model(0.5, [start] * len(_rules()))
+    for _ in range(rounds if patterns else 0):
+        good = [n / (1 + exp(-model.log_odds(votes))) for votes, n in patterns]
+        bad = [n - g for (_, n), g in zip(patterns, good)]
+        # Half a document in each cell keeps chances above 0.
+        cast = lambda held, i: [0.5 + sum(x for x, (votes, _) in zip(held, patterns) if votes[i] == v) for v in (-1, 0, 1)]
+        chances = [[[x / sum(counts) for x in counts] for counts in (cast(bad, i), cast(good, i))] for i in range(len(_rules()))]
+        model = _model(sum(good) / (sum(good) + sum(bad)), chances)
+    return model
+
+
+def _model(share: float, chances: list) -> RuleModel:
+    share = min(0.99, max(0.5, share))
+    ratios = [[log(g / b) for b, g in zip(*of_rule)] for of_rule in chances]
+    return RuleModel(log(share / (1 - share)), [[min(0.0, bad), none, max(0.0, good)] for bad, none, good in ratios])
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -68,6 +68,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     task that is run again writes under a new name; only the names that come
     back count, so a lost executor leaves no record twice.
     """
+    pages = pages.select("page_id", "url", "html")
     digests = pages.select("page_id", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("first_page"))
     copies = digests.join(first, "digest").where(c("page_id") != c("first_page")).select("page_id", "first_page").distinct()

@@ -69,6 +69,41 @@ def test_rule_statistics_and_verdicts(spark):
     assert quality_rules.judge(df.limit(0)).count() == 0
 
 
+def plain_posteriors(votes, rounds=200):
+    """Chance of each document to be good, by expectation-maximisation over single documents."""
+    votes = np.array(votes)
+    is_vote = np.stack([votes == v for v in (-1, 0, 1)], 2)
+    share, chances = 0.5, np.broadcast_to(np.array([[[0.5, 0.4, 0.1]], [[0.05, 0.45, 0.5]]]), (2, votes.shape[1], 3))
+    for done in range(rounds + 1):
+        weight = np.log(chances[1] / chances[0])
+        weight[:, 0], weight[:, 2] = np.minimum(0, weight[:, 0]), np.maximum(0, weight[:, 2])
+        if done == rounds:
+            weight[:, 1] = 0
+        good = 1 / (1 + np.exp(-np.log(share / (1 - share)) - (is_vote * weight).sum((1, 2))))
+        counts = np.stack([(is_vote * g[:, None, None]).sum(0) + 0.5 for g in (1 - good, good)])
+        share, chances = min(0.99, max(0.5, good.mean())) if done < rounds else share, counts / counts.sum(2, keepdims=True)
+    return good
+
+
+def test_votes_reject_documents_that_pass_the_base_checks(spark):
+    """Made-up texts: good ones are sentences, bad ones hold symbols and open lines."""
+    rng = random.Random(16)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(3, 9)))
+    rows = []
+    for i in range(400):
+        good = rng.random() < 0.85
+        words = [word() + ("" if good or rng.random() < 0.5 else rng.choice(["***", "$$$"])) for _ in range(100)]
+        ends = [rng.random() < (0.999 if good else 0.4) for _ in range(10)]
+        rows.append((i, "\n".join(" ".join(words[10 * k:10 * k + 10]) + "." * end for k, end in enumerate(ends)), good))
+    df = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    judged = {r.doc_id: r for r in quality_rules.judge(df).collect()}
+    votes = [judged[i].votes for i in range(400)]
+    np.testing.assert_allclose([judged[i].posterior for i in range(400)], plain_posteriors(votes), atol=1e-6)
+    assert not any(r.base_failed for r in judged.values())
+    assert np.mean([judged[i].kept for i, _, good in rows if good]) >= 0.99
+    assert np.mean([judged[i].kept for i, _, good in rows if not good]) <= 0.02
+
+
 def test_classifier_on_held_out_labels(spark):
     rng = random.Random(7)
     rows = []
@@ -160,7 +195,8 @@ def test_archive_round_trip_over_small_ranges(spark, tmp_path):
     rng = random.Random(8)
     noise = ["".join(chr(rng.randrange(32, 3000)) for _ in range(rng.randrange(4000))) for _ in range(40)]
     rows = [(i, f"http://e.example/{i}", t) for i, t in enumerate(noise + noise[:5] + [None, ""])] + [(-7, None, "minus")]
-    archives = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}")
+    pages = spark.createDataFrame([(*r, 1, "clash") for r in rows], "page_id long, url string, html string, first_page int, digest string")
+    archives = warc.write_archives(pages, f"file://{tmp_path}")
     records = {r.page_id: r for r in warc.read_archives(archives, split=3000).collect()}
     assert len(records) == len(rows) == warc.read_archives(archives, split=3000).count()
     for i, url, text in rows:

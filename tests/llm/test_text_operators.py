@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -25,6 +26,16 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, key string, n_tokens int")
 
 
+def test_long_runs_take_time_in_proportion():
+    ranks = byte_bpe.read_ranks(folder("byte_bpe_multi_50k.tiktoken"))
+    encoder, plain = byte_bpe.BpeTransducer(ranks), tiktoken.Encoding("own", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for character in "a日":
+        assert encoder.encode(character * 5000).tolist() == plain.encode_ordinary(character * 5000)
+        start = time.process_time()
+        assert len(encoder.encode(character * 1_000_000)) == 200 * len(encoder.encode(character * 5000))
+        assert time.process_time() - start < 30
+
+
 def test_window_minima_keep_the_rightmost():
     rng = random.Random(1)
     for _ in range(100):
