@@ -28,10 +28,11 @@ def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of every group of near duplicates."""
+    """Keep one document, that with the smallest id, of every group of near duplicates; rows that repeat an id are one document."""
     prints = docs.select("doc_id", simhash.simhash("text", 4).alias("fingerprint"))
     groups = simhash.near_duplicate_groups(prints, radius=4)
-    return docs.join(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti")
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
