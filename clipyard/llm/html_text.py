@@ -27,7 +27,7 @@ c = F.col
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|</?[a-z!?][^>]*>|[^<]+|<", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 # Words in names; parts with digits are made up by machines.
 WORDS = re.compile(r"(?<![a-z0-9])[a-z]+(?![a-z0-9])")
 # Elements without content, and elements inside a line of text.
@@ -36,11 +36,19 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "img", "wbr"}
 # A new element of these kinds ends an open one of its own kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Blocks that hold nothing but text.
+TEXT_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that never hold the article, and words in a class, id or role that say the same.
 ASIDE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "canvas", "object"}
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "consent", "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Those among them that are topics as well: as the id of an article's part they may come from its heading.
+TOPIC_WORDS = {"banner", "consent", "cookie", "cookies", "header", "menu", "navigation", "notice", "promo", "related", "share", "sharing", "social", "widget"}
+# Words that mean reader comments only where the wrapper has a list.
+REPLY_WORDS = {"discussion", "feedback", "reactions", "replies", "responses", "talkback"}
+# Classes of adverts inside a line of text.
+INLINE_ADVERT = re.compile(r"\bclass\s*=\s*(?:\"|'|(?=\w))(?:[^\"'>]*[\s_-])?(?:ads?|adverts?|advertisement|sponsored)(?![a-z0-9])", re.I)
 ARTICLE_WORDS = {"article", "articlebody", "main"}
 # Deeper elements count as part of the one around them, except articles and what looks aside: as many of those follow.
 DEPTH = 40
@@ -48,27 +56,47 @@ DEPTH = 40
 BROADCAST_HOSTS = 50_000
 
 
+@lru_cache(10_000)
 def label(tag: str, attributes: str) -> str:
-    """Name of an element in the wrapper: its tag and the words of its class, id and role."""
-    words = WORDS.findall(" ".join(map("".join, NAMES.findall(attributes))).lower()) if "=" in attributes else []
+    """Name of an element in the wrapper: its tag and the words of its class, id (after ``#``) and role.
+
+    Paragraphs and headings have no id here, as it names their topic, and keep
+    a class such as ``share-price`` whole unless all of it looks aside.
+    """
+    words = []
+    for kind, *values in NAMES.findall(attributes):
+        for name in "".join(values).lower().split():
+            found = WORDS.findall(name)
+            if kind.lower() == "id":
+                found = [] if tag in TEXT_TAGS else ["#" + x for x in found]
+            elif tag in TEXT_TAGS and not ASIDE_WORDS.issuperset(found):
+                found = ["-".join(found)]
+            words += found
     return ".".join([tag, *dict.fromkeys(words)])
 
 
+@lru_cache(100_000)
+def parts_of(name: str) -> tuple[str, frozenset[str]]:
+    """Tag and words of a label."""
+    tag, *words = name.split(".")
+    return tag, frozenset(x.lstrip("#") for x in words)
+
+
 @lru_cache(100_000)
 def is_aside(name: str, in_article: bool) -> bool:
     """Whether an element looks as if it held other things than the article. An article's own header holds its title."""
-    tag, *words = name.split(".")
+    tag, words = parts_of(name)
     if tag in ("html", "body"):
         return False
-    if in_article or set(words) & {"article", "entry", "post"}:
-        return tag in ASIDE_TAGS - {"header"} or bool(set(words) & (ASIDE_WORDS - {"header"}))
-    return tag in ASIDE_TAGS or bool(set(words) & ASIDE_WORDS)
+    if in_article or tag in ("article", "main") or words & {"article", "entry", "post"}:
+        return tag in ASIDE_TAGS - {"header"} or bool(words & (ASIDE_WORDS - {"header"}))
+    return tag in ASIDE_TAGS or bool(words & ASIDE_WORDS)
 
 
 @lru_cache(100_000)
 def is_article(name: str) -> bool:
-    tag, *words = name.split(".")
-    return tag in ("article", "main") or bool(set(words) & ARTICLE_WORDS)
+    tag, words = parts_of(name)
+    return tag in ("article", "main") or bool(words & ARTICLE_WORDS)
 
 
 def page_texts(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -88,15 +116,18 @@ def page_texts(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
                 yield path, unescape(text)
             continue
         if tag in INLINE:
-            continue
-        yield path, " "
+            # An advert in a line counts as an element, and so does what it holds of its own kind.
+            if tag in VOID or tag not in tags and (token["end"] or not INLINE_ADVERT.search(token["attributes"])):
+                continue
+        else:
+            yield path, " "
         if token["end"]:
             if tag in tags:
                 at = len(tags) - 1 - tags[::-1].index(tag)
                 path = path[:outer[at]]
                 del tags[at:], outer[at:]
         elif tag not in VOID:
-            while tags and (tags[-1] == "p" or tags[-1] in CLOSES.get(tag, ())):
+            while tags and tag not in INLINE and (tags[-1] == "p" or tags[-1] in CLOSES.get(tag, ())):
                 tags.pop()
                 path = path[:outer.pop()]
             tags.append(tag)
@@ -150,8 +181,8 @@ def _find_frames(part: dict, in_article: bool) -> None:
         _find_frames(article, True)
     for name, child in asides:
         inside, has_article = (0, False) if articles else _holds(child)
-        tag, *words = name.split(".")
-        more_words = tag == "form" or bool(set(words) - ASIDE_WORDS)
+        tag, words = parts_of(name)
+        more_words = tag == "form" or bool(words - ASIDE_WORDS)
         frame = (has_article or more_words) and inside > (1 if has_article and more_words else 9) * size
         child["around"] += 1 if frame else -1
         if frame:
@@ -273,18 +304,44 @@ def article_places(wrapper: dict) -> list[str]:
         way.append(best)
 
 
-def article_frames(node: dict, path: tuple[str, ...] = (), in_article: bool = False) -> list[str]:
-    """Elements that look aside but stand around the article on most pages that have them, as paths of labels."""
+def misnamed_elements(node: dict, path: tuple[str, ...] = (), in_article: bool = False) -> list[str]:
+    """Elements of a host whose names tell the wrong thing by its wrapper, as paths of labels.
+
+    They look aside but hold the article or a part of it, or the other way round.
+    """
     found = []
-    for name, child in _children(node, in_article):
-        own = (*path, name)
-        found += [">".join(own)] * is_aside(name, in_article) + article_frames(child, own, in_article or is_article(name))
+    for group in node["groups"]:
+        for name, child in group["of"].items():
+            if name == "#":
+                continue
+            own, beside = (*path, name), stands_beside(name, child, node, in_article)
+            found += [">".join(own)] * (beside != is_aside(name, in_article))
+            if not beside:
+                found += misnamed_elements(child, own, in_article or is_article(name))
     return found
 
 
+def stands_beside(name: str, node: dict, outer: dict, in_article: bool) -> bool:
+    """Whether an element of a wrapper holds other things than the article; its name is a hint, and the wrapper decides.
+
+    What looks aside is none if it is a frame around the article on most pages.
+    Nor is a part of the article whose id is a topic, if at most a quarter of the
+    articles have it: what belongs to the template comes again. Elements named
+    after replies hold reader comments if the wrapper has a repeated group of
+    elements there.
+    """
+    tag, words = parts_of(name)
+    if not is_aside(name, in_article):
+        return bool(words & REPLY_WORDS) and any(
+            group["repeated"] and any(x != "#" and parts_of(x)[0] not in TEXT_TAGS for x in group["of"]) for group in node["groups"])
+    named = {x for x in name.split(".")[1:] if x.lstrip("#") in ASIDE_WORDS}
+    topic = in_article and tag not in ASIDE_TAGS and named <= {"#" + x for x in TOPIC_WORDS}
+    return node["around"] <= 0 and not (topic and 4 * node["pages"] <= outer["pages"])
+
+
 def _children(node: dict, in_article: bool = False) -> list[tuple[str, dict]]:
     return [(name, x) for group in node["groups"] for name, x in group["of"].items()
-            if name != "#" and (x["around"] > 0 or not is_aside(name, in_article))]
+            if name != "#" and not stands_beside(name, x, node, in_article)]
 
 
 def _own_size(node: dict, pages: int) -> int:
@@ -296,20 +353,20 @@ def _slot_size(node: dict, pages: int) -> int:
     return _own_size(node, pages) + sum(_slot_size(x, pages) for _, x in _children(node))
 
 
-def main_text(html: str | None, places: list[str] | None, frames: Container[str] = ()) -> str:
+def main_text(html: str | None, places: list[str] | None, misnamed: Container[str] = ()) -> str:
     """Text of the article: blocks in page order with single spaces; empty if there is none.
 
     ``places`` are those of the page's host. All of its marked articles count;
     a page without them gives the text at the host's usual place, and one
     without that all of its text, always less what stands beside an article.
-    ``frames`` are the host's elements that only look as if they did.
+    ``misnamed`` are the host's elements whose names tell the wrong thing.
     """
     *marked, usual = [tuple(x.split(">")) if x else () for x in places or [""]]
     marked, known, texts = set(marked), {}, ([], [], [])
     for path, text in page_texts(html or ""):
         if path not in known:
             inside = next((i for i in range(len(path)) if path[:i + 1] in marked), len(path))
-            beside = any(is_aside(x, i >= inside) and ">".join(path[:i + 1]) not in frames for i, x in enumerate(path))
+            beside = any(is_aside(x, i > inside) != (">".join(path[:i + 1]) in misnamed) for i, x in enumerate(path))
             known[path] = (not beside and inside < len(path), not beside and path[:len(usual)] == usual, not beside)
         for kept, own in zip(known[path], texts):
             own.append(text if kept else " ")
@@ -317,10 +374,10 @@ def main_text(html: str | None, places: list[str] | None, frames: Container[str]
 
 
 def host_places(pages: DataFrame) -> DataFrame:
-    """Infer each host's wrapper from all its pages; returns ``host``, ``places``, ``frames`` and the ``wrapper`` as an expression.
+    """Infer each host's wrapper from all its pages; returns ``host``, ``places``, ``misnamed`` and the ``wrapper`` as an expression.
 
-    Wrappers are merged inside every scan task first, then in two steps over
-    the cluster, so a host with very many pages is never gathered in one task.
+    Wrappers are merged inside every scan task first, then in levels over the
+    cluster, each task taking about 32 of a host for up to 32,768 scan tasks.
     """
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wrappers: dict[str, dict] = {}
@@ -334,21 +391,23 @@ def host_places(pages: DataFrame) -> DataFrame:
         yield _wrapper_rows(wrappers)
 
     def merge(table: pa.Table) -> pa.Table:
+        if table.num_rows == 1:
+            return table
         first, *others = map(json.loads, table["wrapper"].to_pylist())
         for other in others:
             first = _merge(first, other)
-        return pa.table({"host": table["host"][:1], "wrapper": [json.dumps(first)]})
+        return pa.table({"host": table["host"][:1], "part": table["part"][:1], "wrapper": [json.dumps(first)]})
 
-    parts = pages.select("host", "html").mapInArrow(infer, "host string, wrapper string")
-    some = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(32)).alias("part")).applyInArrow(
-        lambda key, table: merge(table), "host string, wrapper string")
+    some = pages.select("host", "html").mapInArrow(infer, "host string, wrapper string").select("host", F.xxhash64("wrapper").alias("part"), "wrapper")
+    for parts in (32 * 32, 32):
+        some = some.withColumn("part", F.pmod("part", F.lit(parts))).groupBy("host", "part").applyInArrow(merge, some.schema)
 
     def finish(table: pa.Table) -> pa.Table:
         done = json.loads(merge(table)["wrapper"][0].as_py())
-        return pa.table({"host": table["host"][:1], "places": [article_places(done)], "frames": pa.array([article_frames(done)], pa.list_(pa.string())),
+        return pa.table({"host": table["host"][:1], "places": [article_places(done)], "misnamed": pa.array([misnamed_elements(done)], pa.list_(pa.string())),
                          "wrapper": [expression(done)]})
 
-    return some.groupBy("host").applyInArrow(finish, "host string, places array<string>, frames array<string>, wrapper string")
+    return some.groupBy("host").applyInArrow(finish, "host string, places array<string>, misnamed array<string>, wrapper string")
 
 
 def _wrapper_rows(wrappers: dict[str, dict]) -> pa.RecordBatch:
@@ -364,16 +423,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    places = checkpointed(host_places(pages).select("host", "places", "frames"))
+    places = checkpointed(host_places(pages).select("host", "places", "misnamed"))
     # The places of a host take some hundred bytes; over the limit both sides are shuffled instead.
     if places.count() <= BROADCAST_HOSTS:
         places = F.broadcast(places)
 
     @F.arrow_udf("string")
-    def text_of(html: pa.Array, found: pa.Array, frames: pa.Array) -> pa.Array:
-        return pa.array([main_text(x.as_py(), y.as_py(), z.as_py()) for x, y, z in zip(html, found, frames)], pa.string())
+    def text_of(html: pa.Array, found: pa.Array, misnamed: pa.Array) -> pa.Array:
+        return pa.array([main_text(x.as_py(), y.as_py(), z.as_py()) for x, y, z in zip(html, found, misnamed)], pa.string())
 
-    texts = pages.join(places, "host").select("page_id", "url", text_of("html", "places", "frames").alias("text"))
+    texts = pages.join(places, "host").select("page_id", "url", text_of("html", "places", "misnamed").alias("text"))
     return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
 
 

@@ -210,3 +210,17 @@ def test_bytes_like_a_member_are_passed_over():
     data = b"junk" + warc.MEMBER + b"no member" + warc.write_record(3, "u", "text", 3)
     found = list(warc.records_from(pa.BufferReader(data), 0, len(data)))
     assert [r["page_id"] for r in found] == [3]
+
+
+def test_names_are_hints_and_the_wrapper_decides(spark):
+    """Topics in ids stay, what comes again on the host goes, and replies are known by the host's lists of them."""
+    page = ('<body><article><h1 class="article-title">Title {n}</h1><h2 id="social-impact">Impact {n}</h2><p class="share-price">Price {n}</p>'
+            '<p>Look <a class="ad" href="/x">buy <a>this</a> now</a> here<span class=advert>Offer</span></p>{more}<div id="share">Send {n}</div>'
+            '<div class="reader-responses">{replies}</div></article>')
+    reply = "<div><h4>Reader</h4><p>Nice</p></div>"
+    topic = '<section id="cookies"><h2 id="related-work">Baking</h2><p>Use butter.</p></section>'
+    pages = [page.format(n=n, more=topic if n == 2 else "", replies=reply * (2 if n == 1 else 1)) for n in range(5)]
+    want = ["Title {n} Impact {n} Price {n} Look here".format(n=n) + " Baking Use butter." * (n == 2) for n in range(5)]
+    assert host_texts(spark, pages) == want
+    # Names alone would lose the section and keep the reply.
+    assert html_text.main_text(pages[2], ["body>article"]) == "Title 2 Impact 2 Price 2 Look here Reader Nice"
