@@ -285,7 +285,11 @@ def distinct_sources_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def job_requests(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Generation requests, with their wait limit, for accepted jobs that go on past preflight."""
-    planned = planned_jobs(spark, root, settings)
+    return request_rows(planned_jobs(spark, root, settings), settings)
+
+
+def request_rows(planned: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The generation requests of planned jobs (see :func:`job_requests`)."""
     rows = planned.where(c("accepted") & ~c("preflight_only"))
     image_uri = F.concat(c("run_folder"), F.lit("/prepared-image.jpg"))
     video_uri = F.concat(c("run_folder"), F.lit("/prepared-video.mp4"))
@@ -354,7 +358,12 @@ def preflight_record_build(spark: SparkSession, root: str, settings: Settings =
     the crop box when cropping is on, the video keeps the source size and
     lasts the planned window; ``prepared_is_measured`` says so.
     """
-    return planned_jobs(spark, root, settings).where(c("accepted")).select(
+    return record_rows(planned_jobs(spark, root, settings), settings)
+
+
+def record_rows(planned: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The preflight records of planned jobs (see :func:`preflight_record_build`)."""
+    return planned.where(c("accepted")).select(
         "job_id", "run_id", "run_folder", "collision", F.to_date("submitted_at").alias("run_date"),
         preflight_record(settings).alias("record"), c("warning_codes"), F.lit(False).alias("prepared_is_measured"),
     ).withColumn("record_json", record_text(c("record")))

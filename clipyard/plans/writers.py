@@ -2,7 +2,7 @@
 
 Every job writes numbered batches through :mod:`clipyard.streaming.changelog`
 and commits a marker last, so a stopped run is simply started again: the
-interrupted batch is rewritten under the same number and nothing already
+interrupted batch goes on under the same number and nothing already
 committed is redone.
 """
 
@@ -18,7 +18,7 @@ from clipyard.plans import preflight as PF
 from clipyard.session import checkpointed, scratch_folder
 from clipyard.sources import runs as R
 from clipyard.sources.tables import Tables, check_schema, row_key
-from clipyard.streaming.changelog import BatchLog, read_batches, write_batch
+from clipyard.streaming.changelog import BatchLog, is_written, read_batches, write_batch
 
 c = F.col
 
@@ -29,38 +29,39 @@ def _next_batch(log: BatchLog) -> int:
 
 
 def run_batch_preflight(spark: SparkSession, root: str, out: str) -> dict:
-    """Plan the jobs under ``root`` and write the outputs below ``out``.
-
-    Steps: check the input schemas; flag run-folder collisions (written
-    before anything else); quarantine rejected jobs with their reason; write
-    one preflight record per accepted job, partitioned by run date; write
-    request rows for jobs going on to generation and review rows for
-    preflight-only stops. Jobs already written by an earlier committed run
-    are skipped, so a re-run after a stop redoes nothing.
+    """Plan the jobs under ``root`` that no earlier run has planned and write the outputs below ``out``.
+
+    The plans are stored first and all outputs derived from them: run-folder
+    collisions; rejected jobs with their reason; one preflight record per
+    accepted job, partitioned by run date; requests of jobs going on to
+    generation; review rows of preflight-only stops. A run that was stopped is
+    finished by the next: it keeps the stored plans and every finished output,
+    and leaves jobs that came since to the run after it.
     """
     t = Tables(spark, root)
     for name in ("jobs", "media_files", "video_reports", "image_reports"):
         check_schema(getattr(t, name), name)
     log = BatchLog(spark, out)
-    batch = _next_batch(log)
     done = log.committed()
-    planned = PF.planned_jobs(spark, root)
-    if done:
-        seen = read_batches(spark, f"{out}/processed", "job_id bigint", done).select("job_id")
-        planned = planned.join(seen, "job_id", "left_anti")
-    collisions = J.folder_collisions(J.with_run_ids(J.distinct_jobs(t.jobs)))
-    write_batch(collisions, f"{out}/collisions", batch)
+    batch = _next_batch(log)
+    if not is_written(spark, f"{out}/planned", batch):
+        new = PF.planned_jobs(spark, root)
+        if done:
+            new = new.join(read_batches(spark, f"{out}/planned", "job_id bigint", done).select("job_id"), "job_id", "left_anti")
+        write_batch(new, f"{out}/planned", batch)
+    planned = spark.read.parquet(f"{out}/planned/data/batch={batch}")
     rows = PF.batch_preflight_rows(planned)
-    write_batch(rows.where(~c("accepted")).select("job_id", "reject_reason", "run_id", "run_folder"),
-                f"{out}/rejected", batch)
-    records = PF.preflight_record_build(spark, root).join(planned.select("job_id"), "job_id", "left_semi")
-    write_batch(records.select("job_id", "run_id", "run_date", "record_json"), f"{out}/preflight", batch, ["run_date"])
-    requests = PF.job_requests(spark, root).join(planned.select("job_id"), "job_id", "left_semi")
-    write_batch(requests, f"{out}/requests", batch)
-    review = rows.where(c("accepted") & c("preflight_only")).select("job_id", "run_id", "run_folder", "ratio", "warning_codes")
-    write_batch(review, f"{out}/review", batch)
-    write_batch(planned.select("job_id"), f"{out}/processed", batch)
-    counts = {"processed": spark.read.parquet(f"{out}/processed/data/batch={batch}").count()}
+    outputs = {
+        "collisions": J.folder_collisions(J.with_run_ids(J.distinct_jobs(t.jobs))),
+        "rejected": rows.where(~c("accepted")).select("job_id", "reject_reason", "run_id", "run_folder"),
+        "preflight": PF.record_rows(planned).select("job_id", "run_id", "run_date", "record_json"),
+        "requests": PF.request_rows(planned),
+        "review": rows.where(c("accepted") & c("preflight_only")).select("job_id", "run_id", "run_folder", "ratio", "warning_codes"),
+    }
+    for name, output in outputs.items():
+        if not is_written(spark, f"{out}/{name}", batch):
+            write_batch(output, f"{out}/{name}", batch, ["run_date"] if name == "preflight" else None)
+    counts = {"processed": planned.count()}
     log.commit(batch, counts)
     return counts
 

@@ -59,6 +59,12 @@ def write_batch(df: DataFrame, root: str, batch: int, partition_by: list[str] |
     writer.parquet(f"{root.rstrip('/')}/data/batch={batch}")
 
 
+def is_written(spark: SparkSession, root: str, batch: int) -> bool:
+    """Whether batch ``batch`` of the table at ``root`` was written to its end, committed or not."""
+    fs, path, _ = _hadoop_fs(spark, f"{root.rstrip('/')}/data/batch={batch}/_SUCCESS")
+    return fs.exists(path)
+
+
 def read_batches(spark: SparkSession, root: str, schema, batches: list[int]) -> DataFrame:
     """All rows of the given batches, with their ``batch`` number."""
     if not batches:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clipyard.session import apply_result_conf
 from clipyard.sources.tables import SCHEMAS
@@ -21,6 +22,17 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
+def first_copies(stream: DataFrame, keys: list[str], remember: str) -> DataFrame:
+    """Drop rows whose ``keys`` came before, within the last ``remember`` (such as ``90 days``) at least.
+
+    Keys leave the state some time after that, so it holds no more than came in
+    twice that time. The time is that of arrival: no row counts as late, however
+    old the times it carries.
+    """
+    return (stream.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", remember)
+            .dropDuplicatesWithinWatermark(keys).drop("_arrived"))
+
+
 def run_available(stream: DataFrame, checkpoint: str, each_batch, name: str) -> None:
     """Process everything available now through ``each_batch`` and stop.
 

@@ -1,7 +1,8 @@
 """Current outcome per run while attempts arrive as a stream, late rows included.
 
-Repeated log rows are dropped by Structured Streaming's de-duplication state,
-keyed on a hash of the whole row. Each micro-batch classifies its new rows
+Repeated log rows are dropped by state keyed on a hash of the whole row, which
+is forgotten after a stated time; a copy that comes later still counts as one
+more attempt. Each micro-batch classifies its new rows
 and appends per-run partial aggregates (count, arg-max latest attempt, last
 log time); the current outcome merges the partials of all committed batches
 with ``sum`` and ``max``, so a row logged weeks late updates its run exactly
@@ -17,18 +18,20 @@ from clipyard.operators import outcomes as O
 from clipyard.session import scratch_folder
 from clipyard.sources.tables import SCHEMAS, row_key
 from clipyard.streaming.changelog import BatchLog, read_batches, write_batch
-from clipyard.streaming.common import run_available, table_stream
+from clipyard.streaming.common import first_copies, run_available, table_stream
 
 c = F.col
 
 
 def run_outcome_stream(spark: SparkSession, tables: str, state: str, attempts_folder: str | None = None,
-                       files_per_trigger: int | None = None) -> None:
-    """Consume the attempts stream available now; resumable from ``state``."""
+                       files_per_trigger: int | None = None, remember: str = "90 days") -> None:
+    """Consume the attempts stream available now; resumable from ``state``.
+
+    Copies of a row are ignored for at least ``remember`` after it arrived.
+    """
     log = BatchLog(spark, state)
-    stream = (table_stream(spark, attempts_folder or tables, "attempts", files_per_trigger)
-              .withColumn("_row", row_key("attempts"))
-              .dropDuplicates(["_row"]))
+    rows = table_stream(spark, attempts_folder or tables, "attempts", files_per_trigger)
+    stream = first_copies(rows.withColumn("_row", row_key("attempts")), ["_row"], remember)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         partials = O.outcome_partials(O.classify_attempts(batch.drop("_row")))

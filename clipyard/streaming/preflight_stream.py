@@ -1,25 +1,23 @@
 """Preflight of jobs as they are submitted, with the results of the batch run.
 
-Jobs arrive as a stream; repeated rows are dropped by Structured Streaming's
-de-duplication state keyed on ``job_id``. Each micro-batch plans its new
-jobs against a facts table (media existence and latest probes) written once
-before the stream starts, and appends two partial tables keyed by batch id:
-the plans, and the job count per run folder. Collision flags are read from
-the summed folder counts, so a later job sharing a folder revises the flags
+Jobs arrive as a stream; repeated rows are dropped by state keyed on
+``job_id``, which is forgotten after a stated time. Each micro-batch plans its
+new jobs against a facts table (media existence and latest probes) written
+whenever the stream starts, and appends their plans. A job planned again, by a
+copy that came after that time, counts once with its latest plan. Collision
+flags are worked out on reading, so a later job sharing a folder revises those
 of earlier jobs without rewriting them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from clipyard.operators import jobs as J
 from clipyard.plans import preflight as PF
 from clipyard.session import scratch_folder
-from clipyard.streaming.changelog import BatchLog, read_batches, write_batch
-from clipyard.streaming.common import run_available, table_stream
-
-c = F.col
+from clipyard.streaming.changelog import BatchLog, latest_per_key, read_batches, write_batch
+from clipyard.streaming.common import first_copies, run_available, table_stream
 
 # Columns of the plan rows a batch writes (the preflight row without its collision flag).
 PLAN_SCHEMA = ("job_id bigint, accepted boolean, reject_reason string, run_id string, run_folder string, "
@@ -30,36 +28,31 @@ PLAN_SCHEMA = ("job_id bigint, accepted boolean, reject_reason string, run_id st
 
 
 def run_preflight_stream(spark: SparkSession, tables: str, state: str, jobs_folder: str | None = None,
-                         files_per_trigger: int | None = None) -> None:
-    """Consume the jobs stream available now; resumable from ``state``."""
+                         files_per_trigger: int | None = None, remember: str = "90 days") -> None:
+    """Consume the jobs stream available now; resumable from ``state``.
+
+    Copies of a job are not planned again for at least ``remember`` after it arrived.
+    """
     log = BatchLog(spark, state)
     facts = []
     for role, table in zip(("video", "image"), PF.build_facts(spark, tables)):
         path = f"{state}/facts/{role}"
-        if not _exists(spark, path + "/_SUCCESS"):
-            table.write.mode("overwrite").parquet(path)
+        table.write.mode("overwrite").parquet(path)
         facts.append(spark.read.parquet(path))
-    stream = table_stream(spark, jobs_folder or tables, "jobs", files_per_trigger).dropDuplicates(["job_id"])
+    stream = first_copies(table_stream(spark, jobs_folder or tables, "jobs", files_per_trigger), ["job_id"], remember)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         planned = PF.planned_jobs(spark, tables, jobs=batch, facts=tuple(facts), collisions=False)
         write_batch(PF.batch_preflight_rows(planned, with_collision=False).drop("collision"), f"{state}/plans", batch_id)
-        folders = planned.groupBy("run_folder").agg(F.count("*").alias("jobs"))
-        write_batch(folders, f"{state}/folders", batch_id)
         log.commit(batch_id)
 
     run_available(stream, f"{state}/checkpoint", each, "preflight_stream")
 
 
 def preflight_result(spark: SparkSession, state: str) -> DataFrame:
-    """Current preflight rows: the committed plans with collision flags from all folder counts."""
-    done = BatchLog(spark, state).committed()
-    plans = read_batches(spark, f"{state}/plans", PLAN_SCHEMA, done).drop("batch")
-    folders = read_batches(spark, f"{state}/folders", "run_folder string, jobs bigint", done)
-    shared = folders.groupBy("run_folder").agg(F.sum("jobs").alias("n")).where(c("n") > 1) \
-        .select("run_folder", F.lit(True).alias("collision"))
-    return (plans.join(shared, "run_folder", "left").withColumn("collision", F.coalesce(c("collision"), F.lit(False)))
-            .select(*PF.PREFLIGHT_COLUMNS))
+    """Current preflight rows: each job's latest committed plan with its collision flag."""
+    plans = read_batches(spark, f"{state}/plans", PLAN_SCHEMA, BatchLog(spark, state).committed())
+    return J.with_collisions(latest_per_key(plans, ["job_id"])).select(*PF.PREFLIGHT_COLUMNS)
 
 
 def preflight_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -67,9 +60,3 @@ def preflight_stream(spark: SparkSession, root: str) -> DataFrame:
     state = scratch_folder(spark, "preflight-stream")
     run_preflight_stream(spark, root, state)
     return preflight_result(spark, state)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from clipyard.streaming.changelog import _hadoop_fs
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    return fs.exists(hpath)

@@ -4,6 +4,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from clipyard.plans import catalog as CA
@@ -37,6 +38,29 @@ def test_batch_preflight_resumes_without_redoing(spark, data_dir):
     assert written.count() == written.distinct().count()
 
 
+def test_a_stopped_batch_goes_on_between_its_outputs(spark, data_dir, monkeypatch):
+    root = os.path.join(data_dir, "sf0.001")
+    out = tempfile.mkdtemp(prefix="stopped-", dir="/tmp")
+    write, written = W.write_batch, []
+
+    def stopping(df, path, *rest):
+        if len(written) == 3:
+            raise InterruptedError
+        written.append(os.path.basename(path))
+        write(df, path, *rest)
+
+    monkeypatch.setattr(W, "write_batch", stopping)
+    with pytest.raises(InterruptedError):
+        W.run_batch_preflight(spark, root, out)
+    first = list(written)
+    written.clear()
+    monkeypatch.setattr(W, "write_batch", lambda df, path, *rest: (written.append(os.path.basename(path)), write(df, path, *rest)))
+    W.run_batch_preflight(spark, root, out)
+    assert first == ["planned", "collisions", "rejected"] and written == ["preflight", "requests", "review"]
+    requests = spark.read.parquet(f"{out}/requests/data").drop("batch")
+    assert same_rows(requests, PF.job_requests(spark, root))
+
+
 def test_outcome_ingest_upserts(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="outcomes-", dir="/tmp")
