@@ -1,17 +1,18 @@
 """Documents whose sets of word n-grams overlap almost entirely, found exactly.
 
 Most documents are alone: enough of their n-grams occur nowhere else. Only the
-others are compared. Their n-grams are put in one global order, rare ones
-first, so that two sets can only be alike if they share one of their first few.
-Sets that meet this way form a group. For a group, the global order is cut into
-fragments; each fragment's overlaps are counted separately and summed per pair.
+others are compared. Their n-grams are dealt into more parts than two sets that
+are alike have differences, so that such sets have a part in common as a whole.
+Sets that meet this way form a group; a passage that unlike texts share does not
+join them. For a group, the n-grams are put in one order and cut into fragments;
+each fragment's overlaps are counted separately and summed per pair.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipyard.operators.graph import connected_components
@@ -37,6 +38,26 @@ def gram_codes(text: str | None, size: int) -> np.ndarray:
     return np.unique(codes.view(np.int64))
 
 
+def part_codes(grams: np.ndarray, least: int) -> np.ndarray:
+    """Hashes of the parts of a set of n-grams; sets that are alike have one in common.
+
+    Sizes fall into classes, so that sets that are alike are of one class or of
+    two neighbouring ones. For sets that are alike and of which the smaller is in
+    a class, the class has one part more than they can have differences. A set
+    is dealt into the parts of its own class and into those of the class below.
+    """
+    first, parts = 1, []
+    while first <= len(grams):
+        first = 100 * first // least + 1
+        parts.append((first - 1) * (100 - least) // least + 1)
+    values, codes = grams.view(np.uint64), [np.empty(0, np.uint64)]
+    for level in range(max(0, len(parts) - 2), len(parts)):
+        sums = np.zeros(parts[level], np.uint64)
+        np.add.at(sums, (values % np.uint64(parts[level])).astype(np.int64), values)
+        codes.append(sums * np.uint64(0x9E3779B97F4A7C15) + np.arange(parts[level], dtype=np.uint64) + np.uint64(level << 32))
+    return np.concatenate(codes).view(np.int64)
+
+
 def first_grams(n: int, least: int) -> tuple[int, int, int]:
     """How many of a set's n first n-grams, in any order common to all sets, matter to find sets that are alike.
 
@@ -52,21 +73,21 @@ def first_grams(n: int, least: int) -> tuple[int, int, int]:
 
 
 def gram_set(text: Column | str, size: int, least: int, whole: bool) -> Column:
-    """A text's set as ``struct<n_shingles, prefix, own, code, grams>``: all n-grams, or those of its head only."""
+    """A text's set as ``struct<n_shingles, own, code, grams>``: all n-grams, or those of its head only."""
 
-    @F.arrow_udf("struct<n_shingles: bigint, prefix: bigint, own: bigint, code: bigint, grams: array<bigint>>")
+    @F.arrow_udf("struct<n_shingles: bigint, own: bigint, code: bigint, grams: array<bigint>>")
     def read(texts: pa.Array) -> pa.Array:
         from xxhash import xxh3_64_intdigest
         rows, grams = [], []
         for text in texts:
             codes = gram_codes(text.as_py(), size)
-            prefix, head, own = first_grams(len(codes), least)
-            rows.append((len(codes), prefix, own, xxh3_64_intdigest(codes.tobytes()) - (1 << 63)))
+            _, head, own = first_grams(len(codes), least)
+            rows.append((len(codes), own, xxh3_64_intdigest(codes.tobytes()) - (1 << 63)))
             grams.append(codes if whole else codes[:head])
         offsets = np.cumsum([0] + [len(g) for g in grams])
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(grams + [np.empty(0, np.int64)])))
-        numbers = np.array(rows, np.int64).reshape(-1, 4)
-        return pa.StructArray.from_arrays([*map(pa.array, numbers.T.copy()), lists], ["n_shingles", "prefix", "own", "code", "grams"])
+        numbers = np.array(rows, np.int64).reshape(-1, 3)
+        return pa.StructArray.from_arrays([*map(pa.array, numbers.T.copy()), lists], ["n_shingles", "own", "code", "grams"])
 
     return read(text)
 
@@ -102,18 +123,18 @@ def linked_sets(sets: list[np.ndarray], sides: np.ndarray, least: int) -> np.nda
     return first
 
 
-def _candidate_groups(sets: DataFrame) -> DataFrame:
-    """Groups ``node, label`` of sets that share one of their rarest n-grams, directly or through others."""
-    posted = sets.select("first_id", c("n_shingles"), c("prefix"), F.explode("grams").alias("gram"))
-    often = posted.groupBy("gram").agg(F.count("*").alias("times")).where(c("times") > 1)
-    own = Window.partitionBy("first_id")
-    # N-grams of one set only come first in the order, and take up their share of the prefix.
-    rare = (posted.join(often, "gram")
-            .withColumn("place", c("n_shingles") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "gram")))
-            .where(c("place") <= c("prefix")).select("first_id", "gram"))
-    rare = checkpointed(rare)
-    hubs = rare.groupBy("gram").agg(F.min("first_id").alias("hub"))
-    labels = connected_components(rare.join(hubs, "gram").select("first_id", "hub").distinct())
+def _candidate_groups(sets: DataFrame, least: int) -> DataFrame:
+    """Groups ``node, label`` of sets that have a part in common, directly or through others."""
+
+    @F.arrow_udf("array<bigint>")
+    def parts(sets: pa.Array) -> pa.Array:
+        codes = [part_codes(x.values.to_numpy(), least) for x in sets]
+        offsets = np.cumsum([0] + [len(x) for x in codes])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(codes + [np.empty(0, np.int64)])))
+
+    posted = checkpointed(sets.select("first_id", F.explode(parts("grams")).alias("part")))
+    hubs = posted.groupBy("part").agg(F.min("first_id").alias("hub"), F.max("first_id").alias("last")).where(c("hub") < c("last"))
+    labels = connected_components(posted.join(hubs, "part").select("first_id", "hub").distinct())
     return labels.union(labels.select("label", "label").distinct())
 
 
@@ -160,7 +181,7 @@ def alike_documents(docs: DataFrame, size: int = 3, least: int = 90) -> DataFram
     whole = texts.select("first_id", c("code").alias("wanted"), gram_set("text", size, least, True).alias("s")).select("first_id", "wanted", "s.*")
     # Rows that repeat an id may hold other texts.
     whole = checkpointed(whole.where(c("code") == c("wanted")).dropDuplicates(["code"]))
-    members = whole.join(_candidate_groups(whole), c("first_id") == c("node"))
+    members = whole.join(_candidate_groups(whole, least), c("first_id") == c("node"))
     labels = connected_components(_links(members, least))
     groups = sets.join(labels, c("first_id") == c("node"), "left").select("code", F.coalesce("label", "first_id").alias("component_id"))
     found = heads.select("doc_id", "n_shingles", F.when(c("n_shingles") > 0, c("code")).alias("code")).join(groups, "code", "left")

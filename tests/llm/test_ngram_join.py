@@ -71,3 +71,25 @@ def test_fragments_sum_to_the_whole_overlap():
     sets = [np.arange(0, 1000), np.arange(50, 1050), np.arange(54, 1104), np.arange(3000, 3010)]
     assert nj.linked_sets(sets, np.zeros(4), 90).tolist() == [0, 0, 0, 3]
     assert nj.linked_sets(sets, np.array([0, 1, 1, 1]), 90).tolist() == [0, 0, 2, 3]
+
+
+def test_sets_that_are_alike_have_a_part_in_common():
+    rng = np.random.default_rng(4)
+    for least in (90, 70):
+        for _ in range(3000):
+            n = int(rng.integers(1, 400))
+            a = rng.integers(-2**63, 2**63, n)
+            same = int(rng.integers(n * least // 100, n + 1))
+            b = np.concatenate([a[:same], rng.integers(-2**63, 2**63, int(rng.integers(0, n * (100 - least) // least + 2)))])
+            if 100 * same >= least * (n + len(b) - same):
+                assert np.intersect1d(nj.part_codes(np.sort(a), least), nj.part_codes(np.sort(b), least)).size
+
+
+def test_shared_passages_do_not_chain_unlike_texts(spark, monkeypatch):
+    compared, links = [], nj._links
+    monkeypatch.setattr(nj, "_links", lambda members, least: compared.append(members.count()) or links(members, least))
+    rows = [(i, " ".join(f"w{x}" for x in range(50 * i, 50 * i + 100))) for i in range(300)]  # each shares its halves with its neighbours
+    rows += [(300, rows[7][1] + " end")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.doc_id for r in nj.alike_documents(df).collect() if r.component_id != r.doc_id] == [300]
+    assert compared == [2]
