@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clipyard.functions.paths import resolve_path
 from clipyard.operators import jobs as J
 from clipyard.plans import preflight as PF
-from clipyard.session import scratch_folder
+from clipyard.session import checkpointed, scratch_folder
+from clipyard.settings import DEFAULT_SETTINGS
 from clipyard.sources.probes import image_probe_table, video_probe_table
 from clipyard.sources.tables import SCHEMAS
 from clipyard.streaming.changelog import BatchLog, latest_per_key, read_batches, write_batch
@@ -34,10 +36,10 @@ def take_arrivals(spark: SparkSession, folder: str, state: str, tables: Iterable
     """Add what has newly arrived in ``folder`` for the given tables to those in ``state``; resumes after a stop."""
     for name in tables:
         def keep(batch: DataFrame, number: int, name: str = name) -> None:
-            write_batch(batch.select(*KEPT[name].names), f"{state}/{name}", number)
+            write_batch(batch, f"{state}/{name}", number)
             BatchLog(spark, f"{state}/{name}").commit(number)
 
-        run_available(table_stream(spark, folder, name, files_per_trigger), f"{state}/checkpoints/{name}", keep, f"arriving {name}")
+        run_available(table_stream(spark, folder, name, files_per_trigger).select(*KEPT[name].names), f"{state}/checkpoints/{name}", keep, f"arriving {name}")
 
 
 def plan_arrivals(spark: SparkSession, state: str) -> None:
@@ -57,12 +59,16 @@ def plan_arrivals(spark: SparkSession, state: str) -> None:
         return
     jobs = arrived["jobs"].drop("batch")
     paths = news["media_files"].select("path").union(news["video_reports"].select("path")).union(news["image_reports"].select("path")).distinct()
-    uses = J.distinct_jobs(jobs).select("job_id", F.explode(F.array("video", "image")).alias("path"))
+    # Jobs that came since the last step are planned anyway; only earlier ones are looked up by their paths.
+    named = [resolve_path(c(name), DEFAULT_SETTINGS.lake_root) for name in ("video_path", "image_path")]
+    uses = arrived["jobs"].where(c("batch") <= planned.get("jobs", -1)).select("job_id", F.explode(F.array(*named)).alias("path"))
     wanted = uses.join(paths, "path", "left_semi").select("job_id").union(news["jobs"].select("job_id")).distinct()
+    # Written once, since planning reads them twice: to find heavy paths, then to plan.
+    chosen = checkpointed(jobs.join(wanted, "job_id", "left_semi").select(*KEPT["jobs"].names).distinct())
     files = arrived["media_files"].select("path")
     facts = (J.role_facts(files, video_probe_table(arrived["video_reports"].drop("batch")), "vp"),
              J.role_facts(files, image_probe_table(arrived["image_reports"].drop("batch")), "ip"))
-    plans = PF.planned_jobs(spark, state, jobs=jobs.join(wanted, "job_id", "left_semi").select(*KEPT["jobs"].names), facts=facts, collisions=False)
+    plans = PF.planned_jobs(spark, state, jobs=chosen, facts=facts, collisions=False)
     number = done[-1] + 1 if done else 0
     write_batch(PF.batch_preflight_rows(plans, with_collision=False).drop("collision"), f"{state}/plans", number)
     log.commit(number, reached)

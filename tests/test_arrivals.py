@@ -38,3 +38,11 @@ def test_any_order_of_arrival_ends_like_the_batch(spark, data_dir, tmp_path, mon
     got = arrivals.arrived_plans(spark, state)
     assert sorted(map(str, rows(got))) == sorted(map(str, rows(want)))
     assert planned[-1] == planned[-2] and planned[2][1] < planned[1][1] <= want.count()
+
+
+def test_planning_does_not_select_its_jobs_again(spark, batch, tmp_path, monkeypatch):
+    given, plan = [], PF.planned_jobs
+    monkeypatch.setattr(PF, "planned_jobs", lambda *args, jobs, **more: given.append(jobs) or plan(*args, jobs=jobs, **more))
+    arrivals.take_arrivals(spark, batch, str(tmp_path))
+    arrivals.plan_arrivals(spark, str(tmp_path))
+    assert given[0].count() == 10 and "Join" not in given[0]._jdf.queryExecution().toString()
